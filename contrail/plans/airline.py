@@ -390,11 +390,16 @@ def answer_rows(t: Tables) -> DataFrame:
     return out
 
 
-def answer_report(spark: SparkSession, base: str, table: str) -> DataFrame:
+DEFAULT_ANSWER_TABLE = "airline.answers"
+
+
+def answer_report(
+    spark: SparkSession, base: str, table: str = DEFAULT_ANSWER_TABLE, path: str | None = None
+) -> DataFrame:
     """Answer all questions over the tables in ``base`` and replace ``table`` with them."""
     from contrail.sources.sinks import overwrite_table
 
-    overwrite_table(answer_rows(Tables(spark, base)), table)
+    overwrite_table(answer_rows(Tables(spark, base)), table, path=path)
     return spark.table(table)
 
 

@@ -21,10 +21,31 @@ def ensure_database(spark, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
 
-def overwrite_table(df: DataFrame, table: str, fmt: str | None = None, options: Mapping[str, str] | None = None) -> None:
-    """Replace a managed catalog table with ``df`` (default format unless ``fmt`` is set)."""
+def table_location(spark, table: str) -> str:
+    """Where a table of the catalog keeps its files: its database folder plus its name."""
+    db, name = table.rsplit(".", 1) if "." in table else (spark.catalog.currentDatabase(), table)
+    return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}"
+
+
+def _writer(df: DataFrame, table: str, path: str | None):
+    """An overwriting writer whose files go to ``path`` (default: the database folder).
+
+    Naming the folder makes the table external, so a rerun replaces the files even when a
+    previous session left them behind without a catalog entry.
+    """
     ensure_database(df.sparkSession, table)
-    writer = df.write.mode("overwrite")
+    return df.write.mode("overwrite").option("path", path or table_location(df.sparkSession, table))
+
+
+def overwrite_table(
+    df: DataFrame,
+    table: str,
+    fmt: str | None = None,
+    options: Mapping[str, str] | None = None,
+    path: str | None = None,
+) -> None:
+    """Replace a catalog table with ``df`` (session default format unless ``fmt`` is set)."""
+    writer = _writer(df, table, path)
     if fmt:
         writer = writer.format(fmt)
     if options:
@@ -37,19 +58,13 @@ def with_utc_date(df: DataFrame, ts_col: str, date_col: str) -> DataFrame:
     return df.withColumn(date_col, utc_date(ts_col))
 
 
-def overwrite_partitioned(df: DataFrame, table: str, partition_col: str) -> None:
+def overwrite_partitioned(df: DataFrame, table: str, partition_col: str, path: str | None = None) -> None:
     """Replace ``table`` partitioned by ``partition_col``.
 
     Rows are clustered by the partition value before writing, so each task writes few
     partitions and each partition gets few files. NULL values land in the default partition.
     """
-    ensure_database(df.sparkSession, table)
-    (
-        df.repartition(partition_col)
-        .write.mode("overwrite")
-        .partitionBy(partition_col)
-        .saveAsTable(table)
-    )
+    _writer(df.repartition(partition_col), table, path).partitionBy(partition_col).saveAsTable(table)
 
 
 ORC_SNAPPY_OPTIONS = {
@@ -60,11 +75,13 @@ ORC_SNAPPY_OPTIONS = {
 }
 
 
-def overwrite_orc(df: DataFrame, table: str, options: Mapping[str, str] | None = None) -> None:
+def overwrite_orc(
+    df: DataFrame, table: str, options: Mapping[str, str] | None = None, path: str | None = None
+) -> None:
     """Replace ``table`` as ORC, Snappy-compressed with row indexes by default."""
     opts = dict(ORC_SNAPPY_OPTIONS)
     opts.update(options or {})
-    overwrite_table(df, table, "orc", opts)
+    overwrite_table(df, table, "orc", opts, path)
 
 
 def merge_into_partitions(
