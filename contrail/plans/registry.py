@@ -268,7 +268,7 @@ def registry_api_mismatches(company_records: DataFrame, api_responses: DataFrame
     )
     schema = T.ArrayType(endpoint_schema("registry"))
     api = latest_valid_responses(api_responses, "registry").select(
-        "inn", F.from_json("body", schema)[0].alias("e")
+        "inn", F.get(F.from_json("body", schema), 0).alias("e")
     ).select(
         "inn",
         F.col("e.info.name.short").alias("api_short_name"),
