@@ -8,9 +8,9 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the context's folder."""
     value = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    return value or None
+    return value or spark.sparkContext.getCheckpointDir() or None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
