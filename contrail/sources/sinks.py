@@ -22,7 +22,11 @@ def ensure_database(spark, table: str) -> None:
 
 
 def table_location(spark, table: str) -> str:
-    """Where a table of the catalog keeps its files: its database folder plus its name."""
+    """Where a table of the catalog keeps its files: its database folder plus its name.
+
+    The database is created when missing, so the folder is known before the first write.
+    """
+    ensure_database(spark, table)
     db, name = table.rsplit(".", 1) if "." in table else (spark.catalog.currentDatabase(), table)
     return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}"
 
