@@ -8,10 +8,12 @@ lose work when an executor is lost.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.session import checkpoint_dir, cut_lineage
+from contrail.session import checkpoint_dir
 
 
 def undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -23,8 +25,17 @@ def undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _materialise(df: DataFrame, previous: DataFrame | None) -> DataFrame:
-    if checkpoint_dir(df.sparkSession) is not None:
-        return cut_lineage(df)
+    """Write a round's table to the shared checkpoint folder and read it back.
+
+    A written table starts a fresh plan with statistics from its files; a checkpointed
+    plan would carry the estimates of every earlier round, which compound round by round.
+    """
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if root is not None:
+        path = f"{root.rstrip('/')}/graph-rounds/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     df = df.cache()
     df.count()
     if previous is not None:
@@ -46,10 +57,13 @@ def connected_components(
     smaller members of the same component, and the loop stops when a round changes nothing.
     ``nodes`` adds isolated nodes (as their own components).
     """
-    e = undirected(edges, src, dst)
+    # The edge list is materialised once; every round joins against it.
+    e = _materialise(undirected(edges, src, dst), None)
     vertices = e.select(F.col("a").alias("node"))
     if nodes is not None:
         vertices = vertices.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node")))
+    if nodes is not None:
+        vertices = _materialise(vertices.distinct(), None)
     labels = _materialise(vertices.distinct().withColumn("label", F.col("node")), None)
     for _ in range(max_rounds):
         nbr = (
@@ -82,7 +96,7 @@ def hop_distances(edges: DataFrame, origin_nodes: DataFrame, src: str = "src", d
 
     Breadth-first search, one join per level against the edge list.
     """
-    e = undirected(edges, src, dst)
+    e = _materialise(undirected(edges, src, dst), None)
     frontier = origin_nodes.select(F.col(origin_nodes.columns[0]).alias("node")).distinct()
     visited = _materialise(frontier.withColumn("hops", F.lit(0)), None)
     level = 0
