@@ -1,19 +1,19 @@
 """Graph algorithms over edge-list DataFrames.
 
 Each round of an algorithm is one set of joins and aggregations over the whole edge list;
-the Python loop only decides when to stop, from a count. Intermediate labels are
-checkpointed to the shared checkpoint folder so long runs neither grow their plans nor
-lose work when an executor is lost.
+the Python loop only decides when to stop. Every round is written to the shared folder, so
+long runs neither grow their plans nor lose work when an executor is lost, and the round
+before it is deleted.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.session import checkpoint_dir
+from contrail.session import remove_scratch, write_scratch
+
+AREA = "graph-rounds"
 
 
 def undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -24,71 +24,57 @@ def undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def _materialise(df: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Write a round's table to the shared checkpoint folder and read it back.
+def _point_to_smallest(e: DataFrame) -> DataFrame:
+    """Hang every node's larger neighbours, then its smaller ones, on its smallest neighbour.
 
-    A written table starts a fresh plan with statistics from its files; a checkpointed
-    plan would carry the estimates of every earlier round, which compound round by round.
+    ``e`` holds ``(a, b)`` with ``a > b``. The smallest neighbour of a node comes from a
+    partially aggregated ``min``; joining it back is an ordinary equi-join of the edges, so
+    adaptive execution can split a hub that holds a large share of them.
     """
-    spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if root is not None:
-        path = f"{root.rstrip('/')}/graph-rounds/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    df = df.cache()
-    df.count()
-    if previous is not None:
-        previous.unpersist()
-    return df
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    large = both.filter(F.col("b") > F.col("a")).join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    low = large.groupBy("a").agg(F.min("b").alias("m"))
+    small = large.join(low, "a")
+    return (
+        small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+        .filter(F.col("a") != F.col("b"))
+        .unionByName(low.select("a", F.col("m").alias("b")))
+        .distinct()
+    )
 
 
 def connected_components(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    nodes: DataFrame | None = None,
-    max_rounds: int = 1000,
+    edges: DataFrame, src: str = "src", dst: str = "dst", nodes: DataFrame | None = None
 ) -> DataFrame:
     """``(node, component)``: component is the smallest node id of the node's component.
 
-    Min-label propagation with pointer jumping: each round a node takes the smallest label
-    among itself and its neighbours, then the label of its label. Labels only ever point to
-    smaller members of the same component, and the loop stops when a round changes nothing.
-    ``nodes`` adds isolated nodes (as their own components).
+    Alternating star contraction: every round re-hangs edges on smaller nodes until each
+    component is a star around its smallest node, which takes a number of rounds that grows
+    with the logarithm of the longest chain. The loop ends when a round changes nothing.
+    Self-loops and NULL ends are ignored; ``nodes`` adds isolated nodes as their own components.
     """
-    # The edge list is materialised once; every round joins against it.
-    e = _materialise(undirected(edges, src, dst), None)
-    vertices = e.select(F.col("a").alias("node"))
-    if nodes is not None:
-        vertices = vertices.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node")))
-    if nodes is not None:
-        vertices = _materialise(vertices.distinct(), None)
-    labels = _materialise(vertices.distinct().withColumn("label", F.col("node")), None)
-    for _ in range(max_rounds):
-        nbr = (
-            e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("l")), "b")
-            .groupBy("a")
-            .agg(F.min("l").alias("m"))
-        )
-        step = labels.join(nbr, labels["node"] == nbr["a"], "left").select(
-            "node", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        hop = step.select(F.col("node").alias("t"), F.col("label").alias("tl"))
-        jumped = step.join(hop, step["label"] == hop["t"], "left").select(
-            "node", F.least("label", F.coalesce("tl", "label")).alias("label")
-        )
-        jumped = _materialise(jumped, labels)
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    spark = edges.sparkSession
+    pairs = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).filter(F.col("x") != F.col("y"))
+    e, path = write_scratch(pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), AREA)
+    sign = F.struct(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a")))
+    before = e.agg(sign).first()
+    while before[0][0]:
+        nxt, nxt_path = write_scratch(_point_to_smallest(e), AREA)
+        after = nxt.agg(sign).first()
+        remove_scratch(spark, path)
+        e, path = nxt, nxt_path
+        if after == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = after
+    labels = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = labels.unionByName(e.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    if nodes is None:
+        return labels
+    node = nodes.select(F.col(nodes.columns[0]).alias("node")).filter("node IS NOT NULL").distinct()
+    return node.unionByName(labels.select("node")).distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 def hop_distances(edges: DataFrame, origin_nodes: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -96,21 +82,26 @@ def hop_distances(edges: DataFrame, origin_nodes: DataFrame, src: str = "src", d
 
     Breadth-first search, one join per level against the edge list.
     """
-    e = _materialise(undirected(edges, src, dst), None)
+    spark = edges.sparkSession
+    e, edge_path = write_scratch(undirected(edges, src, dst), AREA)
     frontier = origin_nodes.select(F.col(origin_nodes.columns[0]).alias("node")).distinct()
-    visited = _materialise(frontier.withColumn("hops", F.lit(0)), None)
+    visited, path = write_scratch(frontier.withColumn("hops", F.lit(0)), AREA)
     level = 0
     while True:
         level += 1
-        nxt = (
-            frontier.join(e, frontier["node"] == e["a"])
+        reached = (
+            visited.filter(F.col("hops") == level - 1)
+            .join(e, F.col("node") == F.col("a"))
             .select(F.col("b").alias("node"))
             .distinct()
             .join(visited, "node", "left_anti")
+            .withColumn("hops", F.lit(level))
         )
-        nxt = _materialise(nxt, None)
-        if nxt.limit(1).count() == 0:
+        nxt, nxt_path = write_scratch(visited.unionByName(reached), AREA)
+        grown = nxt.filter(F.col("hops") == level).limit(1).count()
+        remove_scratch(spark, path)
+        visited, path = nxt, nxt_path
+        if not grown:
             break
-        visited = _materialise(visited.unionByName(nxt.withColumn("hops", F.lit(level))), visited)
-        frontier = nxt
+    remove_scratch(spark, edge_path)
     return visited.select("node", F.col("hops").cast("int").alias("hops"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -13,17 +15,33 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or spark.sparkContext.getCheckpointDir() or None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reliable copy.
+def shared_dir(spark: SparkSession) -> str:
+    """A folder that the driver and all executors see.
+
+    The checkpoint folder where the cluster names one, else a folder beside the catalog's
+    warehouse, which every executor can reach as well.
+    """
+    folder = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-scratch"
+    return folder.rstrip("/")
+
+
+def write_scratch(df: DataFrame, area: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
 
-    Iterative jobs call this every few rounds so that a lost executor only recomputes
-    from the last checkpoint and the plan does not grow without bound. Without a
-    configured checkpoint folder the DataFrame is returned unchanged.
+    A written table cuts the lineage, survives lost executors and starts a fresh plan with
+    statistics from its files; a checkpointed plan would keep the estimates of all it replaces.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder is None:
-        return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(df.sparkSession)}/{area}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``write_scratch`` made earlier in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once to the shared folder and read back."""
+    return write_scratch(df, "cut")[0]
