@@ -20,17 +20,21 @@ class WaveletMatrix:
             before = np.append(0, np.cumsum(np.bitwise_count(packed), dtype=np.int64))
             self.planes.append((bit, packed, before, len(ones) - int(ones.sum())))
             rest = np.concatenate([rest[~ones], rest[ones]])
+        every = np.arange(int(symbols.max(initial=0)) + 1)
+        self.origins = self._descend(every, np.zeros_like(every))
+
+    def _descend(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where places of the sequence lie on the lowest level, on each symbol's way down."""
+        for bit, packed, before, zeros in self.planes:
+            word = at >> 6
+            low = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
+            ones = before[word] + np.bitwise_count(packed[word] & low)
+            at = np.where((symbols >> bit) & 1 == 1, zeros + ones, at - ones)
+        return at
 
     def rank(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before each end."""
-        start, ends = np.zeros_like(ends), ends.copy()
-        for bit, packed, before, zeros in self.planes:
-            one = (symbols >> bit) & 1 == 1
-            for side in (start, ends):
-                low = (np.uint64(1) << (side & 63).astype(np.uint64)) - np.uint64(1)
-                ones = before[side >> 6] + np.bitwise_count(packed[side >> 6] & low).astype(np.int64)
-                side[:] = np.where(one, zeros + ones, side - ones)
-        return ends - start
+        return self._descend(symbols, ends) - self.origins[symbols]
 
 
 class FMIndex:

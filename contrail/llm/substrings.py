@@ -30,11 +30,12 @@ WINDOW = 20
 ANCHOR_WORDS = 5
 INDEX_WORDS = 400_000
 HOT_PASSAGES = 5_000
+BROADCAST_ROWS = 100_000
 
 ANCHOR_SCHEMA = "anchor long, passage long, doc_id long, place int"
 DRAFT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string, text string, removed binary, "
-    "open array<struct<anchor: long, start: int, words: binary>>"
+    "open array<struct<anchor: long, start: int, windows: int, words: binary>>"
 )
 
 
@@ -117,7 +118,7 @@ def _drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [
             ("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()),
             ("kept_text", pa.string()), ("text", pa.string()), ("removed", pa.binary()),
-            ("open", pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("words", pa.binary())]))),
+            ("open", pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("words", pa.binary())]))),
         ]
     )
     for batch in (s for b in batches for s in slices(b)):
@@ -137,7 +138,7 @@ def _drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out.append((doc_id, *_result(text, removed), None, None, []))
                 continue
             passages = [
-                {"anchor": int(a), "start": int(s), "words": words[rows[i] + s : rows[i] + s + c + WINDOW - 1].tobytes()}
+                {"anchor": int(a), "start": int(s), "windows": int(c), "words": words[rows[i] + s : rows[i] + s + c + WINDOW - 1].tobytes()}
                 for a, s, c in zip(anchor[mine].view(np.int64)[contested], starts[contested], counts[contested], strict=True)
             ]
             out.append((doc_id, None, None, None, None, text, removed.tobytes(), passages))
@@ -145,12 +146,24 @@ def _drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def first_windows(doc_ids: np.ndarray, starts: np.ndarray, passages: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Document and start of every window that occurs first in its place among the passages."""
+    """Document and start of every window that occurs first in its place among the passages.
+
+    Passages that share no window hash with another are first throughout; the others are indexed.
+    """
     order = np.lexsort((starts, doc_ids))
+    words = np.frombuffer(b"".join(passages[i] for i in order), np.uint64)
     sizes = np.array([len(passages[i]) // 8 for i in order])
+    begins, counts = np.cumsum(sizes) - sizes, sizes - WINDOW + 1
+    hashes = run_hashes(words, WINDOW)[_windows(begins, counts)]
+    _, back, often = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = np.add.reduceat(often[back] > 1, np.cumsum(counts) - counts) > 0
+    alone, order = order[~shared], order[shared]
+    lone = np.repeat(doc_ids[alone], counts[~shared]), _windows(starts[alone], counts[~shared])
+    if not len(order):
+        return lone
+    words, sizes, counts = words[np.repeat(shared, sizes)], sizes[shared], counts[shared]
     begins = np.cumsum(sizes) - sizes
-    index = FMIndex(np.frombuffer(b"".join(passages[i] for i in order), np.uint64), begins)
-    counts = sizes - WINDOW + 1
+    index = FMIndex(words, begins)
     passage = np.repeat(np.arange(len(order)), counts)
     at = _windows(begins + np.arange(len(order)), counts)
     low, high = index.search(at + WINDOW, WINDOW)
@@ -165,7 +178,8 @@ def first_windows(doc_ids: np.ndarray, starts: np.ndarray, passages: list[bytes]
         least = np.minimum.reduceat(np.append(index.order, len(index.text)), edges)[::2]
         first[many] = at[many] == least[back]
     own = order[passage[first]]
-    return doc_ids[own], starts[own] + (at - begins[passage] - passage)[first]
+    found = doc_ids[own], starts[own] + (at - begins[passage] - passage)[first]
+    return np.append(lone[0], found[0]), np.append(lone[1], found[1])
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +209,8 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for row in batch.to_pylist():
             removed = np.frombuffer(row["removed"], bool)
-            spans = np.array([(p["start"], len(p["words"]) // 8 - WINDOW + 1) for p in row["open"]], np.int64)
-            again = np.setdiff1d(_windows(spans[:, 0], spans[:, 1]), np.array(row["starts"] or [], np.int64))
+            open_windows = _windows(np.array(row["begin"], np.int64), np.array(row["windows"], np.int64))
+            again = np.setdiff1d(open_windows, np.array(row["starts"] or [], np.int64))
             out.append((row["doc_id"], *_result(row["text"], removed | _cover(again, len(removed)))))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
@@ -224,7 +238,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     drafts, _ = write_scratch(texts.join(firsts, "doc_id", "left").mapInArrow(_drafts, DRAFT_SCHEMA), "drafts")
 
     passages = drafts.select("doc_id", F.explode("open").alias("p")).select("doc_id", "p.*")
-    hot = passages.groupBy("anchor").count().filter(F.col("count") > HOT_PASSAGES).select("anchor")
+    hot, _ = write_scratch(passages.groupBy("anchor").count().filter(F.col("count") > HOT_PASSAGES).select("anchor"), "drafts")
+    hot = F.broadcast(hot) if hot.count() <= BROADCAST_ROWS else hot
     shards = passages.join(hot, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     found = shards.mapInArrow(_search_shard, "doc_id long, start long")
     single = passages.join(hot, "anchor", "left_semi").select(
@@ -235,7 +250,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
     kept = found.unionByName(single.select("at.*")).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
-    opened = drafts.filter("text IS NOT NULL").select("doc_id", "text", "removed", "open").join(kept, "doc_id", "left")
+    opened = drafts.filter("text IS NOT NULL").select("doc_id", "text", "removed", F.col("open.start").alias("begin"), F.col("open.windows").alias("windows")).join(kept, "doc_id", "left")
     done = drafts.filter("text IS NULL").select("doc_id", "n_words", "n_removed", "kept_sha256", "kept_text")
     return done.unionByName(opened.mapInArrow(_finish, schema))
 
