@@ -12,7 +12,7 @@ from contrail.functions.columns import (
     utc_month,
     whole_seconds,
 )
-from contrail.functions.jsontext import is_json_array, is_json_object, json_array_elements
+from contrail.functions.jsontext import is_json, is_json_array, is_json_object, json_array_elements
 
 __all__ = [
     "concat_fields",
@@ -25,6 +25,7 @@ __all__ = [
     "utc_hour_start",
     "utc_month",
     "whole_seconds",
+    "is_json",
     "is_json_array",
     "is_json_object",
     "json_array_elements",

@@ -1,7 +1,4 @@
-"""Checks and element access for JSON held as text columns.
-
-Spark's variant parser does the parsing on the JVM, so no Python runs per row.
-"""
+"""Checks and element access for JSON held as text columns, parsed on the JVM."""
 
 from __future__ import annotations
 
@@ -13,30 +10,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_array(text: Column | str) -> Column:
-    """True when the text is well-formed JSON whose top level is an array.
+def is_json(text: Column | str) -> Column:
+    """True when the text is exactly one well-formed JSON value, with white space around it or not.
 
-    NULL text gives false. The parser stops after the first complete value, so the
-    trimmed text must also end with the closing bracket of that array.
+    Spark's JSON functions stop after the first value, so the text is put inside an array and
+    an object: only a single value leaves both with the members they had. NULL gives false.
     """
     t = _col(text)
-    v = F.try_parse_json(t)
-    return F.coalesce(
-        v.isNotNull()
-        & F.schema_of_variant(v).startswith("ARRAY")
-        & F.rtrim(t).endswith("]"),
-        F.lit(False),
-    )
+    in_array = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
+def is_json_array(text: Column | str) -> Column:
+    """True when the text is well-formed JSON whose top level is an array; NULL gives false."""
+    return is_json(text) & F.json_array_length(_col(text)).isNotNull()
 
 
 def is_json_object(text: Column | str) -> Column:
     """True for a well-formed JSON object, false for other text, NULL for NULL."""
     t = _col(text)
-    v = F.try_parse_json(t)
-    ok = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.rtrim(t).endswith("}")
-    return F.when(t.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(ok, F.lit(False)))
+    return F.when(t.isNotNull(), is_json(t) & F.json_object_keys(t).isNotNull())
 
 
 def json_array_elements(text: Column | str) -> Column:
-    """The elements of a JSON array text as ``array<variant>``; NULL for other text."""
-    return F.try_variant_get(F.try_parse_json(_col(text)), "$", "array<variant>")
+    """The elements of a JSON array as JSON texts (strings without quotes); NULL for other text."""
+    return F.from_json(_col(text), "array<string>")

@@ -22,7 +22,7 @@ def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_FRACTION) -> Dat
     number of salts is bounded by ``2 / fraction`` however the data grows.
     """
     counts = df.groupBy(key).agg(F.count("*").alias("_n")).filter(F.col(key).isNotNull())
-    total = df.agg(F.count("*")).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
     limit = F.greatest(total * F.lit(fraction), F.lit(1.0))
     return counts.filter(F.col("_n") > limit).select(
         key, F.ceil(F.col("_n") / limit).cast("int").alias("_salts")
@@ -39,7 +39,8 @@ def skewed_join(
     """``big.join(small, key, how)`` with hot keys of ``big`` salted.
 
     ``how`` is one of inner, left, left_semi or left_anti: every row of ``big`` meets exactly
-    one copy of its partners, so results equal the plain join.
+    one copy of its partners, so results equal the plain join. The salt is a hash of the row, so
+    a repeated task deals its rows out as before.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -49,7 +50,7 @@ def skewed_join(
         .withColumn(
             "_salt",
             F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")
+                F.pmod(F.xxhash64(*big.columns), F.col("_salts")).cast("int")
             ),
         )
         .drop("_salts")

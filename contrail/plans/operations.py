@@ -227,8 +227,8 @@ def route_revenue(flights: DataFrame, ticket_flights: DataFrame) -> DataFrame:
 def cancelled_segment_contacts(flights: DataFrame, ticket_flights: DataFrame, tickets: DataFrame) -> DataFrame:
     """Distinct (flight, ticket) pairs on cancelled flights with the passenger's contacts."""
     cancelled = flights.filter(F.col("status") == CANCELLED).select("flight_id", "flight_no", "scheduled_departure")
-    pairs = ticket_flights.select("flight_id", "ticket_no").distinct()
-    return segments_with_flights(pairs, cancelled).join(
+    held = segments_with_flights(ticket_flights.select("flight_id", "ticket_no"), cancelled).distinct()
+    return held.join(
         tickets.select("ticket_no", "passenger_id", "passenger_name", "contact_data"), "ticket_no"
     ).select(
         "flight_id", "flight_no", "scheduled_departure", "ticket_no", "passenger_id", "passenger_name", "contact_data"

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions import is_json_array, json_array_elements, utc_date
+from contrail.functions import is_json, is_json_array, json_array_elements, utc_date
 from contrail.operators.graph import connected_components
+from contrail.operators.skew import skewed_join
 from contrail.operators.nested import explode_arrays, flatten_structs, parse_json_records
 from contrail.operators.relational import join_many, latest_per_key, scalar
-from contrail.session import cut_lineage
 from contrail.sources.sinks import overwrite_table
 from contrail.sources.tables import Tables
 
@@ -113,10 +113,9 @@ def check_company_extract(company_records: DataFrame) -> DataFrame:
 def split_valid(checked: DataFrame, clean_table: str, quarantine_table: str, key: str) -> DataFrame:
     """Write valid rows unchanged to ``clean_table`` and the rest with ``reason`` to quarantine.
 
-    The checked rows are checkpointed once so both writes read the same materialised result.
+    The rules depend on the row alone, so each write simply checks the rows it reads.
     Returns ``(key, valid, reason)`` per input row.
     """
-    checked = cut_lineage(checked)
     data_cols = [c for c in checked.columns if c != "_reason"]
     overwrite_table(checked.filter(F.col("_reason").isNull()).select(*data_cols), clean_table)
     overwrite_table(
@@ -174,20 +173,23 @@ def parse_api_bodies(api_responses: DataFrame) -> tuple[DataFrame, DataFrame, Da
     elements = parsed.filter("_ok").select(
         "request_id", "endpoint", "inn", F.posexplode(json_array_elements("body")).alias("position", "_e")
     )
-    entities = elements.filter(F.schema_of_variant("_e").startswith("OBJECT")).select(
+    named = elements.filter(F.json_object_keys("_e").isNotNull()).withColumn(
+        "_e", F.from_json("_e", "inn string, ogrn string, href string")
+    )
+    entities = named.select(
         "request_id",
         "endpoint",
         "inn",
         F.col("position").cast("int").alias("position"),
-        F.try_variant_get("_e", "$.inn", "string").alias("entity_inn"),
-        F.try_variant_get("_e", "$.ogrn", "string").alias("ogrn"),
-        F.try_variant_get("_e", "$.href", "string").alias("href"),
+        F.col("_e.inn").alias("entity_inn"),
+        F.col("_e.ogrn").alias("ogrn"),
+        F.col("_e.href").alias("href"),
     )
     quarantine = parsed.filter(~F.col("_ok")).select(
         "request_id",
         "endpoint",
         "inn",
-        F.when(F.try_parse_json("body").isNull(), F.lit("malformed JSON"))
+        F.when(~is_json("body"), F.lit("malformed JSON"))
         .otherwise(F.lit("top level is not an array"))
         .alias("reason"),
     )
@@ -209,7 +211,7 @@ def affiliate_groups(api_responses: DataFrame) -> DataFrame:
     ends = links.select(F.col("inn").alias("node")).unionByName(links.select(F.col("affiliate_inn").alias("node")))
     comps = connected_components(links, "inn", "affiliate_inn", nodes=ends.filter(F.col("node").isNotNull()))
     sizes = comps.groupBy("component").agg(F.count("*").alias("size"))
-    return comps.join(sizes, "component").select(
+    return skewed_join(comps, sizes, "component").select(
         F.col("node").alias("inn"), F.col("component").alias("grp"), "size"
     )
 
@@ -217,11 +219,11 @@ def affiliate_groups(api_responses: DataFrame) -> DataFrame:
 def api_retry_list(api_responses: DataFrame) -> DataFrame:
     """(endpoint, inn) pairs whose newest request failed, with the attempt count."""
     newest = F.max_by(
-        F.struct("request_id", "requested_at", "http_status", "body"), F.struct("requested_at", "request_id")
+        F.struct("request_id", "requested_at", "http_status", "answered"), F.struct("requested_at", "request_id")
     )
-    per = api_responses.groupBy("endpoint", "inn").agg(newest.alias("n"), F.count("*").alias("attempts"))
-    failed = (F.col("n.http_status") != 200) | F.col("n.body").isNull() | ~is_json_array(F.col("n.body"))
-    return per.filter(failed).select(
+    judged = api_responses.select("endpoint", "inn", "request_id", "requested_at", "http_status", _ok_body().alias("answered"))
+    per = judged.groupBy("endpoint", "inn").agg(newest.alias("n"), F.count("*").alias("attempts"))
+    return per.filter(~F.col("n.answered")).select(
         "endpoint",
         "inn",
         F.col("n.request_id").alias("request_id"),

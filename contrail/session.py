@@ -40,8 +40,3 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``write_scratch`` made earlier in this run."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, written once to the shared folder and read back."""
-    return write_scratch(df, "cut")[0]

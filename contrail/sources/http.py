@@ -14,6 +14,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Mapping
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,8 +41,14 @@ def fetch_responses(
     timeout: float = 10.0,
     retries: int = 3,
     backoff: float = 0.5,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Fetch every request's URL on the executors; one response row per request."""
+    """Fetch every request's URL on the executors; one response row per request.
+
+    Requests are dealt out to ``tasks`` tasks (default: the cluster's cores), which bounds the
+    number of calls made at once. A request that fails, whatever the reason, has its ``error``
+    set. The result is lazy and every action fetches again, so write it once and read that.
+    """
     secret = dict(secret or {})
 
     # Defined here so the task function is shipped by value and needs no package import.
@@ -56,13 +63,13 @@ def fetch_responses(
             status, body, error = None, None, None
             try:
                 with urllib.request.urlopen(full, timeout=timeout) as resp:
-                    status = getattr(resp, "status", None) or 200
                     body = resp.read().decode("utf-8")
+                    status = getattr(resp, "status", None) or 200
             except urllib.error.HTTPError as exc:
                 status = exc.code
                 body = exc.read().decode("utf-8", errors="replace") or None
                 error = f"HTTP {exc.code}"
-            except (urllib.error.URLError, TimeoutError, OSError) as exc:
+            except (OSError, HTTPException, ValueError) as exc:
                 error = type(exc).__name__
             retry = (status in RETRY_STATUSES) or (status is None and error is not None)
             if not retry or attempt > retries:
@@ -83,4 +90,6 @@ def fetch_responses(
             out["attempts"] = out["attempts"].astype("int32")
             yield out
 
-    return requests.select("endpoint", "inn", "url").mapInPandas(fetch, RESPONSE_SCHEMA)
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    spread = requests.select("endpoint", "inn", "url").repartition(tasks)
+    return spread.mapInPandas(fetch, RESPONSE_SCHEMA)

@@ -6,12 +6,14 @@ Every writer replaces data rather than appending, so rerunning a job leaves one
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import utc_date
-from contrail.session import checkpoint_dir, cut_lineage
+from contrail.session import remove_scratch, write_scratch
 
 
 def ensure_database(spark, table: str) -> None:
@@ -65,10 +67,10 @@ def with_utc_date(df: DataFrame, ts_col: str, date_col: str) -> DataFrame:
 def overwrite_partitioned(df: DataFrame, table: str, partition_col: str, path: str | None = None) -> None:
     """Replace ``table`` partitioned by ``partition_col``.
 
-    Rows are clustered by the partition value before writing, so each task writes few
-    partitions and each partition gets few files. NULL values land in the default partition.
+    Rows are clustered by the partition value before writing, and a value with many rows is
+    split over several tasks. NULL values land in the default partition.
     """
-    _writer(df.repartition(partition_col), table, path).partitionBy(partition_col).saveAsTable(table)
+    _writer(df.hint("rebalance", partition_col), table, path).partitionBy(partition_col).saveAsTable(table)
 
 
 ORC_SNAPPY_OPTIONS = {
@@ -98,39 +100,38 @@ def merge_into_partitions(
 
     A partition is touched when an updated row lands in it or leaves it. The new content
     of those partitions is the old rows minus the updated keys, plus the updates; it is
-    checkpointed before the dynamic-partition overwrite, so the write never reads the
-    files it replaces. Merging the same updates again leaves the table unchanged.
+    written to the shared folder first, so the overwrite never reads the files it replaces.
+    NULL keys and partitions equal each other. Partitions left without rows are emptied after
+    the write. Merging the same updates again leaves the table unchanged.
     """
     spark = updates.sparkSession
     target = spark.table(table)
     cols = target.columns
     updates = updates.select(*cols)
-    old_parts = target.select(*keys, partition_col).join(updates.select(*keys), list(keys), "left_semi")
+    changed = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+    part = F.col(partition_col)
     touched = (
-        old_parts.select(partition_col)
-        .unionByName(updates.select(partition_col))
+        target.join(changed, same_key, "left_semi").select(part.alias("_part"))
+        .unionByName(updates.select(part.alias("_part")))
         .distinct()
-        .withColumn("_touched", F.lit(True))
     )
-    # eqNullSafe keeps the NULL partition comparable with itself.
-    cond = target[partition_col].eqNullSafe(touched[partition_col])
-    kept = (
-        target.join(touched, cond, "left_semi")
-        .join(updates.select(*keys), list(keys), "left_anti")
-    )
-    if checkpoint_dir(spark) is None:
-        raise RuntimeError("merging into a table needs spark.checkpoint.dir to stage the new partitions")
-    new_content = cut_lineage(kept.unionByName(updates).repartition(partition_col))
-    # Touched partitions left without rows are dropped; their number is bounded by the
-    # number of distinct partition values, so the list is small.
-    emptied = touched.join(new_content.select(partition_col).distinct(), partition_col, "left_anti")
-    for row in emptied.select(partition_col).collect():
-        value = row[0]
-        spec = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = '{spec}')")
+    same_part = part.eqNullSafe(F.col("_part"))
+    kept = target.join(touched, same_part, "left_semi").join(changed, same_key, "left_anti")
+    new_content, staged = write_scratch(kept.unionByName(updates).hint("rebalance", partition_col), "merges")
+    # One value per touched partition at most, so the list is small.
+    emptied = touched.join(new_content.select(partition_col).distinct(), same_part, "left_anti").collect()
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         new_content.select(*cols).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rest = ", ".join(f"`{c}`" for c in cols if c != partition_col)
+    for (value,) in emptied:
+        literal = "NULL" if value is None else f"'{value}'"
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition_col} = {literal}) SELECT {rest} FROM {table} WHERE false")
+        name = "'__HIVE_DEFAULT_PARTITION__'" if value is None else literal
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = {name})")
+    remove_scratch(spark, staged)
+    spark.catalog.refreshTable(table)
