@@ -1,7 +1,7 @@
 """Chat examples for fine-tuning: one per assistant turn, with only that reply trainable.
 
 A turn reads ``<|role|>text<|end|>``. Strings that a template or tokenizer could take for
-control text (``<|``, ``<s>``, ``</s>``, ``[INST]``, ``[/INST]``) are escaped inside roles
+control text (``<|``, ``|>``, ``<s>``, ``</s>``, ``[INST]``, ``[/INST]``) are escaped inside roles
 and texts with ``&`` entities, which ``unescape`` undoes exactly.
 """
 
@@ -15,12 +15,13 @@ END = "<|end|>"
 
 def escape(text: Column) -> Column:
     text = F.replace(text, F.lit("&"), F.lit("&amp;"))
-    text = F.regexp_replace(text, r"<(?=\||/?s>)", "&lt;")
+    text = F.replace(text, F.lit("|>"), F.lit("&#124;>"))
+    text = F.regexp_replace(text, r"<(?=\||&#124;>|/?s>)", "&lt;")
     return F.regexp_replace(text, r"\[(?=/?INST\])", "&#91;")
 
 
 def unescape(text: Column) -> Column:
-    for entity, plain in (("&#91;", "["), ("&lt;", "<"), ("&amp;", "&")):
+    for entity, plain in (("&#91;", "["), ("&lt;", "<"), ("&#124;", "|"), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(plain))
     return text
 

@@ -62,15 +62,17 @@ def _normalised(differences: np.ndarray, lengths: np.ndarray, usual: float) -> n
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method, on centred and scaled values."""
+    """Intercept and slope of a lightly regularised logistic curve.
+
+    Steps use an upper bound of the curvature, so they also settle where the classes don't overlap.
+    """
     centre, scale = x.mean(), x.std() or 1.0
     a = np.stack([np.ones_like(x), (x - centre) / scale], 1)
     w = np.zeros(2)
-    for _ in range(50):
+    step = np.linalg.inv((a * weight[:, None]).T @ a / 4 + np.eye(2))
+    for _ in range(2000):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        slope = (a * (weight * (p - y))[:, None]).sum(0) + 1e-3 * w
-        curve = (a * (weight * p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2)
-        w -= np.linalg.solve(curve, slope)
+        w -= step @ ((a * (weight * (p - y))[:, None]).sum(0) + w)
     return float(w[0] - w[1] * centre / scale), float(w[1] / scale)
 
 
