@@ -127,10 +127,10 @@ def merge_into_partitions(
         new_content.select(*cols).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    rest = ", ".join(f"`{c}`" for c in cols if c != partition_col)
+    nothing = ", ".join(f"CAST(NULL AS {kind})" for c, kind in target.dtypes if c != partition_col)
     for (value,) in emptied:
         literal = "NULL" if value is None else f"'{value}'"
-        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition_col} = {literal}) SELECT {rest} FROM {table} WHERE false")
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition_col} = {literal}) SELECT {nothing} FROM range(0)")
         name = "'__HIVE_DEFAULT_PARTITION__'" if value is None else literal
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = {name})")
     remove_scratch(spark, staged)
