@@ -144,8 +144,8 @@ def test_chat_examples_round_trip(spark):
 
 def test_quality_separates_labelled_text(spark):
     rng = random.Random(9)
-    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
-    make = lambda bad: " ".join(w + "$$$" * bad for w in rng.choices(words, k=80))
+    words = [["".join(rng.choices(letters, k=5)) for _ in range(300)] for letters in ("abcdefgh", "ABCD$$%!")]
+    make = lambda bad: " ".join(rng.choices(words[bad], k=80))
     rows = [(i, make(i % 2), 1 - i % 2) for i in range(600)]
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows[:400]], "doc_id long, quality int")
