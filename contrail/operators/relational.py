@@ -75,8 +75,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     """Set difference: distinct rows of ``left`` absent from ``right``, NULLs equal."""
     return left.subtract(right)
-
-
-def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Set union of two tables with the same columns."""
-    return left.unionByName(right).distinct()

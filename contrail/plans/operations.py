@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import elapsed_seconds, utc_date, utc_month
-from contrail.operators.relational import top_k
+from contrail.operators.relational import except_distinct, top_k
 from contrail.plans.common import ARRIVED, CANCELLED, DEPARTED, not_cancelled, segments_with_flights
 from contrail.sources.tables import Tables
 
@@ -235,6 +235,12 @@ def cancelled_segment_contacts(flights: DataFrame, ticket_flights: DataFrame, ti
     )
 
 
+def routes_never_flown(flights: DataFrame) -> DataFrame:
+    """Directed routes in the schedule on which no flight has arrived yet."""
+    route = ["departure_airport", "arrival_airport"]
+    return except_distinct(flights.select(*route), flights.filter(F.col("status") == "Arrived").select(*route))
+
+
 # ---------------------------------------------------------------- approximate reports
 
 
@@ -351,6 +357,10 @@ def run_route_revenue(spark: SparkSession, base: str) -> DataFrame:
     return route_revenue(t.flights, t.ticket_flights)
 
 
+def run_routes_never_flown(spark: SparkSession, base: str) -> DataFrame:
+    return routes_never_flown(Tables(spark, base).flights)
+
+
 def run_cancelled_segment_contacts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return cancelled_segment_contacts(t.flights, t.ticket_flights, t.tickets)

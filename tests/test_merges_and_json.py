@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from contrail.functions import is_json_array, is_json_object
 from contrail.operators.graph import connected_components
 from contrail.operators.nested import explode_arrays, parse_json_records
+from contrail.plans.operations import routes_never_flown
 from contrail.sources.sinks import merge_into_partitions, overwrite_partitioned
 
 
@@ -61,3 +62,9 @@ def test_long_chain_is_one_component(spark):
     chain = spark.range(3000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     found = connected_components(chain)
     assert found.count() == 3001 and [r[0] for r in found.select("component").distinct().collect()] == [0]
+
+
+def test_routes_never_flown(spark):
+    rows = [("A", "B", "Arrived"), ("A", "B", "Cancelled"), ("B", "A", "Cancelled"), ("B", "A", None), ("C", None, "Scheduled")]
+    flights = spark.createDataFrame(rows, "departure_airport string, arrival_airport string, status string")
+    assert {tuple(r) for r in routes_never_flown(flights).collect()} == {("B", "A"), ("C", None)}
