@@ -238,7 +238,7 @@ def cancelled_segment_contacts(flights: DataFrame, ticket_flights: DataFrame, ti
 def routes_never_flown(flights: DataFrame) -> DataFrame:
     """Directed routes in the schedule on which no flight has arrived yet."""
     route = ["departure_airport", "arrival_airport"]
-    return except_distinct(flights.select(*route), flights.filter(F.col("status") == "Arrived").select(*route))
+    return except_distinct(flights.select(*route), flights.filter(F.col("status") == ARRIVED).select(*route))
 
 
 # ---------------------------------------------------------------- approximate reports
