@@ -75,3 +75,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     """Set difference: distinct rows of ``left`` absent from ``right``, NULLs equal."""
     return left.subtract(right)
+
+
+def table_differences(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Distinct rows that only one side holds: ``side`` is ``missing`` (from the copy) or ``extra``.
+
+    Whole rows are compared, NULLs equal. Both sides meet in one partially aggregated shuffle.
+    """
+    columns = source.columns
+    both = source.withColumn("side", F.lit("missing")).unionByName(copy.select(*columns).withColumn("side", F.lit("extra")))
+    sides = both.groupBy(*columns).agg(F.min("side").alias("side"), F.max("side").alias("_last"))
+    return sides.filter(F.col("side") == F.col("_last")).select("side", *columns)

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "bookings", "tickets", "ticket_flights", "flights", "airports", "aircrafts", "seats",
-    "company_records", "api_responses",
+    "company_records", "api_responses", "flight_capacity",
 ]
 
 
