@@ -1,9 +1,10 @@
 """Exact near-duplicate embeddings by a dual traversal of cover trees.
 
-Vectors are ordered by their nearest pivot and cut into blocks of bounded size. A task holds
-two blocks, each as a cover tree: nested levels of nodes whose radii halve. Pairs of nodes are
-dropped when their centres lie further apart than both covering radii and the threshold allow;
-what remains at the lowest level is compared in double precision.
+Equal vectors count as one, with their number of copies. Vectors are ordered by their nearest
+pivot and cut into blocks of bounded size. A task holds two blocks, each as a cover tree: nested
+levels of nodes whose radii halve. Pairs of nodes are dropped when their centres lie further apart
+than both covering radii and the threshold allow; what remains at the lowest level is compared in
+double precision.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ SAMPLE_ROWS = 2048
 RADII = (1.0, 0.5, 0.25, 0.125)
 SLACK = 1e-5
 ROWS_AT_ONCE = 512
+PAIRS_AT_ONCE = 200_000
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -39,13 +41,15 @@ def greedy_net(x: np.ndarray, radius: float, most: int | None = None) -> np.ndar
 
     With ``most`` centres found, vectors without one get -1.
     """
-    owner = np.full(len(x), -1)
-    rest, n = np.arange(len(x)), 0
-    while len(rest) and (most is None or n < most):
-        near = 2 - 2 * (x[rest] @ x[rest[0]]) <= radius * radius
-        near[0] = True
-        owner[rest[near]] = rest[0]
-        rest, n = rest[~near], n + 1
+    near = x @ x.T >= 1 - radius * radius / 2
+    owner, n = np.full(len(x), -1), 0
+    for i in range(len(x)):
+        if owner[i] < 0:
+            if n == most:
+                break
+            owner[near[i] & (owner < 0)] = i
+            owner[i] = i
+            n += 1
     return owner
 
 
@@ -83,28 +87,34 @@ def linked_pairs(x: np.ndarray, y: np.ndarray, cosine: float) -> Iterator[tuple[
     tx = cover_tree(x)
     ty = tx if y is x else cover_tree(y)
     top_x, top_y = x[tx[0][0]].astype(np.float32), y[ty[0][0]].astype(np.float32)
+    radii_x, radii_y = tx[0][2].astype(np.float32), (ty[0][2] + reach + 1e-3).astype(np.float32)
     for start in range(0, len(top_x), ROWS_AT_ONCE):
-        apart = distances(top_x[start : start + ROWS_AT_ONCE], top_y) - 1e-3
-        a, b = np.nonzero(apart <= reach + tx[0][2][start : start + ROWS_AT_ONCE, None] + ty[0][2])
+        apart = distances(top_x[start : start + ROWS_AT_ONCE], top_y)
+        a, b = np.nonzero(apart <= radii_x[start : start + ROWS_AT_ONCE, None] + radii_y)
         a += start
-        for level in range(1, len(RADII) + 1):
-            last = level == len(RADII)
-            up_x = tx[level - 1][1] if last else tx[level - 1][1][tx[level][0]]
-            up_y = ty[level - 1][1] if last else ty[level - 1][1][ty[level][0]]
-            a, entry = _children(up_x, a)
-            b, back = _children(up_y, b[entry])
+        for level in range(1, len(RADII)):
+            a, entry = _children(tx[level - 1][1][tx[level][0]], a)
+            b, back = _children(ty[level - 1][1][ty[level][0]], b[entry])
             a = a[back]
-            if last:
-                near = np.einsum("ij,ij->i", x[a], y[b]) >= cosine
-            else:
-                gap = np.einsum("ij,ij->i", x[tx[level][0][a]], y[ty[level][0][b]])
-                near = np.sqrt(np.maximum(2 - 2 * gap, 0)) <= reach + tx[level][2][a] + ty[level][2][b]
+            gap = np.einsum("ij,ij->i", x[tx[level][0][a]], y[ty[level][0][b]])
+            near = np.sqrt(np.maximum(2 - 2 * gap, 0)) <= reach + tx[level][2][a] + ty[level][2][b]
             a, b = a[near], b[near]
-        yield a, b
+        a, entry = _children(tx[-1][1], a)
+        b = b[entry]
+        ends = np.cumsum(np.bincount(ty[-1][1])[b])
+        for part in np.split(np.arange(len(a)), np.flatnonzero(np.diff(ends // PAIRS_AT_ONCE)) + 1):
+            other, back = _children(ty[-1][1], b[part])
+            own = a[part][back]
+            near = np.einsum("ij,ij->i", x[own], y[other]) >= cosine
+            yield own[near], other[near]
 
 
 def block_links(group: pa.Table, cosine: float) -> pa.RecordBatch:
-    """Per vector of one or two blocks: links found here, and the smallest vector joined to it."""
+    """Per vector of one or two blocks: links found here, and the smallest vector joined to it.
+
+    A link counts for all ``copies`` of the vector at its other end.
+    """
+    copies = group["copies"].to_numpy()
     ids, side = group["vec_id"].to_numpy(), group["block"].to_numpy()
     x = np.stack(group["unit"].to_numpy(zero_copy_only=False)).astype(np.float64)
     first, second = np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max())
@@ -114,9 +124,9 @@ def block_links(group: pa.Table, cosine: float) -> pa.RecordBatch:
     for a, b in linked_pairs(one, one if same else x[second], cosine):
         a, b = first[a], second[b]
         a, b = a[keep := a != b], b[keep]
-        np.add.at(links, a, 1)
+        np.add.at(links, a, copies[b])
         if not same:
-            np.add.at(links, b, 1)
+            np.add.at(links, b, copies[a])
         order = np.argsort(a, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
             if len(part):
@@ -147,20 +157,21 @@ def similar_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
     different dimensions. ``vec_id`` must be unique and not NULL; further columns are ignored.
     """
     spark = vectors.sparkSession
-    units, _ = write_scratch(_units(vectors).withColumn("dims", F.size("unit")), "vectors")
-    found = []
-    for (dims,) in units.select("dims").distinct().collect():
-        found.append(_links(units.filter(F.col("dims") == dims).drop("dims"), cosine))
-    empty = spark.createDataFrame([], "vec_id long, n long, other long")
-    links = empty
-    for part in found:
-        links = links.unionByName(part)
+    units, _ = write_scratch(_units(vectors), "vectors")
+    alike = units.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    distinct, _ = write_scratch(alike.withColumn("dims", F.size("unit")), "vectors")
+    links = spark.createDataFrame([], "vec_id long, n long, other long")
+    for (dims,) in distinct.select("dims").distinct().collect():
+        links = links.unionByName(_links(distinct.filter(F.col("dims") == dims).drop("dims"), cosine))
     links, _ = write_scratch(links, "vectors")
-    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n"))
     joined = connected_components(links, "vec_id", "other")
+    found = distinct.join(counts, "vec_id", "left").join(joined, F.col("vec_id") == F.col("node"), "left").select(
+        "unit", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("component", "vec_id").alias("component")
+    )
+    members = units.join(found, "unit").drop("unit")
     component = F.coalesce("component", "vec_id")
-    rows = vectors.select("vec_id").join(counts, "vec_id", "left").join(joined, F.col("vec_id") == F.col("node"), "left")
-    return rows.select(
+    return vectors.select("vec_id").join(members, "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -169,7 +180,7 @@ def similar_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
 
 
 def _links(units: DataFrame, cosine: float) -> DataFrame:
-    """Links of vectors of one dimension, counted per vector and pair of blocks."""
+    """Links of distinct vectors of one dimension, counted per vector and pair of blocks."""
     spark = units.sparkSession
     sample = units.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
     x = np.stack(sample.unit.to_numpy())
@@ -181,7 +192,7 @@ def _links(units: DataFrame, cosine: float) -> DataFrame:
         best = away.argmin(1)
         return pd.DataFrame({"pivot": best.astype(np.int32), "away": away[np.arange(len(best)), best]})
 
-    placed = units.withColumn("near", nearest("unit")).select("vec_id", "unit", "near.*")
+    placed = units.withColumn("near", nearest("unit")).select("vec_id", "unit", "copies", "near.*")
     placed, _ = global_positions(placed, ["pivot", "away", "vec_id"], "at")
     placed = placed.withColumn("block", F.expr(f"int(at div {BLOCK_ROWS})"))
     balls = placed.groupBy("block", "pivot").agg(F.max("away").alias("radius")).toPandas()
@@ -198,7 +209,7 @@ def _links(units: DataFrame, cosine: float) -> DataFrame:
         for group in groups(batches, ["i", "j"]):
             yield block_links(group, cosine)
 
-    sent = placed.select("vec_id", "unit", "block").join(targets, "block").select("i", "j", "block", "vec_id", "unit")
+    sent = placed.select("vec_id", "unit", "copies", "block").join(targets, "block").select("i", "j", "block", "vec_id", "unit", "copies")
     return sent.repartition(max(len(pairs), 1), "i", "j").sortWithinPartitions("i", "j").mapInArrow(compare, "vec_id long, n long, other long")
 
 
