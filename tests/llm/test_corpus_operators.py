@@ -218,6 +218,18 @@ def test_similar_vectors_match_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
 
 
+def test_linked_pairs_of_two_blocks_are_complete(monkeypatch):
+    monkeypatch.setattr(cover_tree, "PAIRS_AT_ONCE", 100)
+    monkeypatch.setattr(cover_tree, "ROWS_AT_ONCE", 7)
+    rng = np.random.default_rng(5)
+    centre = np.repeat(rng.normal(size=(20, 16)), 40, axis=0)
+    x, y = (centre + rng.normal(scale=0.2, size=centre.shape) for _ in range(2))
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
+    found = [pair for a, b in cover_tree.linked_pairs(x, y, 0.95) for pair in zip(a.tolist(), b.tolist(), strict=True)]
+    want = list(zip(*(i.tolist() for i in np.nonzero(x @ y.T >= 0.95)), strict=True))
+    assert len(want) > 1000 and sorted(found) == want
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     day = lambda d: datetime(2025, 1, d)
     changes = [("Bad.example", "spam", "add", day(5)), ("bad.example", "spam", "add", day(6)), ("bad.example", "spam", "remove", day(10)), ("http://ok.example/x", "adult", "add", day(1)), (None, "spam", "add", day(1))]
