@@ -71,16 +71,21 @@ def _passage_hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of all texts; one that repeats within a slice of texts is sent once, where it is first."""
     for batch in (s for b in batches for s in slices(b)):
         words, rows = word_hashes(batch.column("text"))
         row, anchor, start, count = anchors(words, rows)
         place = np.arange(len(row)) - np.searchsorted(row, row)
+        passage = _passage_hashes(words, start, count + WINDOW - 1)
+        doc_id = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
+        order = np.lexsort((place, doc_id))
+        first = np.sort(order[np.unique(passage[order], return_index=True)[1]])
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(anchor.view(np.int64)),
-                pa.array(_passage_hashes(words, start, count + WINDOW - 1).view(np.int64)),
-                pa.array(batch.column("doc_id").to_numpy(zero_copy_only=False)[row], pa.int64()),
-                pa.array(place.astype(np.int32)),
+                pa.array(anchor[first].view(np.int64)),
+                pa.array(passage[first].view(np.int64)),
+                pa.array(doc_id[first], pa.int64()),
+                pa.array(place[first].astype(np.int32)),
             ],
             ["anchor", "passage", "doc_id", "place"],
         )
@@ -230,7 +235,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     the windows of such anchors are grouped one by one instead, with the same result.
     """
     texts = docs.select("doc_id", "text")
-    seen = texts.mapInArrow(_anchor_rows, ANCHOR_SCHEMA).groupBy("anchor", "passage").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    # Dealt out by anchor once, which serves both the grouping and the window.
+    seen = texts.mapInArrow(_anchor_rows, ANCHOR_SCHEMA).repartition("anchor")
+    seen = seen.groupBy("anchor", "passage").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     w = Window.partitionBy("anchor").orderBy("passage")
     alone = F.lag("passage").over(w).isNull() & F.lead("passage").over(w).isNull()
     place = F.when(alone, F.col("first.place")).otherwise(F.bitwise_not("first.place"))
