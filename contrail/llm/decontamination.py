@@ -32,7 +32,7 @@ LEAK_SCHEMA = "doc_id long, item_id long, score double, overlap double, question
 class ItemIndex:
     """Postings of test items in the order of terms, with the largest score of each term and block."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     terms: np.ndarray
     starts: np.ndarray
     items: np.ndarray
@@ -83,7 +83,7 @@ def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Ite
         missing = int(len(shingles[i][0]) * (1 - OVERLAP))
         thresholds[i] = np.sort(own)[: max(1, len(own) - missing)].sum() * (1 - 1e-9)
     return ItemIndex(
-        np.array(kept, np.int64), terms, starts, item, impacts, np.maximum.reduceat(impacts, starts[:-1]),
+        kept, terms, starts, item, impacts, np.maximum.reduceat(impacts, starts[:-1]),
         np.searchsorted(block_keys // len(texts), np.arange(len(terms) + 1)), block_keys % len(texts),
         np.maximum.reduceat(impacts, first), thresholds,
         np.minimum.reduceat(thresholds, np.arange(0, len(texts), ITEMS_PER_BLOCK)), shingles, int(lengths.max()),
@@ -158,7 +158,7 @@ def _leaks(index: ItemIndex, doc_ids: list[int], texts: pa.Array) -> list[tuple]
         split = min(max(1, split), len(there) - 1) if len(there) > 1 else 0
         parts = there[:split].mean() if split else there.mean(), there[split:].mean()
         if there.mean() >= OVERLAP and min(parts) >= PART_OVERLAP:
-            found.append((doc_ids[row], int(index.ids[item]), score, float(there.mean()), float(parts[0]), float(parts[1])))
+            found.append((doc_ids[row], index.ids[item], score, float(there.mean()), float(parts[0]), float(parts[1])))
     return found
 
 

@@ -184,13 +184,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     Documents are linked when ``100 * |A & B| >= percent * |A | B|`` for their sets of five-word
     shingles in ASCII lower case. ``component_id`` is the smallest id reachable by links, and
     one document of each component is ``kept``. Documents with equal sets collapse first.
-    NULL and blank texts have no shingles and link with nothing. ``doc_id`` must be unique and
-    not NULL; further columns are ignored. Banding finds a pair at ``percent`` 85 with a
+    NULL and blank texts have no shingles and link with nothing. ``doc_id`` must be unique; a
+    document without one joins those with the same set, and is ``kept`` with a NULL component if
+    there are none. Further columns are ignored. Banding finds a pair at ``percent`` 85 with a
     probability above 1 - 1e-8, and one at 80 with 1 - 4e-6.
     """
     found, _ = write_scratch(document_sketches(docs), "sketches")
     full = found.filter("n_shingles > 0")
-    sets = full.groupBy("set_low", "set_high").agg(F.min(F.struct("doc_id", "registers")).alias("first"))
+    sets = full.filter("doc_id IS NOT NULL").groupBy("set_low", "set_high").agg(F.min(F.struct("doc_id", "registers")).alias("first"))
     distinct, _ = write_scratch(sets.select("set_low", "set_high", "first.*"), "sketches")
     clusters = candidate_clusters(distinct)
     clusters = clusters.join(distinct.select(F.col("doc_id").alias("node"), "registers"), "node")
@@ -200,7 +201,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     labelled = found.drop("registers").join(owners, ["set_low", "set_high"], "left")
     component = F.coalesce("component", "doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,7 +135,7 @@ def _drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mine = slice(bounds[i], bounds[i + 1])
             starts, counts = start[mine] - rows[i], count[mine]
             known = np.array(first or [], np.int64)
-            again = np.ones(len(starts), bool)
+            again = np.full(len(starts), doc_id is not None)
             again[np.where(known < 0, ~known, known)] = False
             removed = _cover(_windows(starts[again], counts[again]), int(rows[i + 1] - rows[i]))
             contested = np.sort(~known[known < 0])
@@ -229,14 +229,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     on the input. Words are runs of anything but ASCII white space, compared as they are (by
     64-bit hashes); the kept ones are joined by single spaces. ``kept_text`` is NULL for a document
     that loses nothing. NULL texts have no words.
-    ``doc_id`` must be unique and not NULL; further columns are ignored.
+    ``doc_id`` must be unique. Documents without one have no place in the order: they stay whole
+    and are compared with nothing. Further columns are ignored.
 
     An anchor with more than 5000 different passages would make an index of unbounded size;
     the windows of such anchors are grouped one by one instead, with the same result.
     """
     texts = docs.select("doc_id", "text")
     # Dealt out by anchor once, which serves both the grouping and the window.
-    seen = texts.mapInArrow(_anchor_rows, ANCHOR_SCHEMA).repartition("anchor")
+    seen = texts.filter("doc_id IS NOT NULL").mapInArrow(_anchor_rows, ANCHOR_SCHEMA).repartition("anchor")
     seen = seen.groupBy("anchor", "passage").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     w = Window.partitionBy("anchor").orderBy("passage")
     alone = F.lag("passage").over(w).isNull() & F.lead("passage").over(w).isNull()

@@ -92,6 +92,18 @@ def test_repeats_match_brute_force(docs, none, monkeypatch):
     assert substrings.without_repeats(none).count() == 0
 
 
+def test_rows_without_an_id_leave_the_others_as_they_are(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(None, text), (None, other), (None, None), (1, text), (2**60 + 1, text + " end"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = {(r.doc_id, r.n_words, r.n_removed) for r in substrings.without_repeats(docs).collect()}
+    assert removed == {(None, 60, 0), (None, 0, 0), (1, 60, 0), (2**60 + 1, 61, 60), (3, 0, 0)}
+    near = {(r.doc_id, r.component_id, r.kept) for r in minhash.near_duplicates(docs).collect()}
+    assert near == {(None, 1, False), (None, None, True), (1, 1, True), (2**60 + 1, 1, False), (3, 3, True)}
+    leaks = decontamination.benchmark_leaks(docs, spark.createDataFrame([(None, text), (1, other)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(None, None), (None, 1), (1, None), (2**60 + 1, None)}
+
+
 def test_fm_index_counts_patterns():
     rng = np.random.default_rng(1)
     parts = [rng.integers(5, 8, n).astype(np.uint64) for n in (30, 6, 50)]
