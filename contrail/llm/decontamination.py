@@ -1,9 +1,9 @@
 """Documents that contain benchmark items, found by BM25 retrieval and shingle overlap.
 
-The test items form an inverted index with block-max scores. Every passage of every document
-is a query: upper bounds of its score rule out most passages, then most blocks of items, and
-only what is left is scored in full. A passage above an item's threshold is then checked
-against the words of the item's question and answer.
+The test items form an inverted index with block-max scores. Every document is a query: upper
+bounds of its score rule out most documents, then most blocks of items, and only what is left
+is scored in full, as a whole and by passages. A document above an item's threshold is then
+checked against the words of the item's question and answer.
 """
 
 from __future__ import annotations
@@ -120,30 +120,43 @@ def search(index: ItemIndex, terms: np.ndarray, starts: np.ndarray) -> tuple[np.
     return pairs[hit] // n_items, pairs[hit] % n_items, scores[hit]
 
 
+def _search_sets(index: ItemIndex, owner: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, item and score wherever the distinct terms of one owner reach an item's threshold."""
+    keys = np.sort(owner * len(index.terms) + term)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    owner, term = keys // len(index.terms), keys % len(index.terms)
+    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    query, item, score = search(index, term, starts)
+    return owner[starts[query]], item, score
+
+
 def _hits(index: ItemIndex, words: np.ndarray, rows: np.ndarray) -> dict[tuple[int, int], float]:
-    """Best score of each (row, item) over the row's passages.
+    """Score of each (row, item) that the row may contain: of its best passage, else of the whole row.
 
-    Passages are twice as long as the longest item and overlap by half, so each stretch of a
-    text as long as an item lies whole within a passage.
+    The words of a whole row reach the threshold of every item in it, also of one that other
+    text interrupts. Passages are twice as long as the longest item and overlap by half, so each
+    stretch of a text as long as an item lies whole within a passage.
     """
     term = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
     at = np.flatnonzero(index.terms[term] == words)
     if not len(at):
         return {}
-    step = index.longest
     row = np.searchsorted(rows, at, "right") - 1
+    found, item, score = _search_sets(index, row, term[at])
+    if not len(found):
+        return {}
+    whole = dict(zip(zip(found.tolist(), item.tolist(), strict=True), score.tolist(), strict=True))
+    open_ = np.isin(row, found)
+    at, row = at[open_], row[open_]
+    step = index.longest
     steps = np.diff(rows) // step + 2
     first = np.cumsum(steps) - steps
     passage = first[row] + (at - rows[row]) // step + 1
-    keys = np.sort(np.concatenate([passage, passage - 1]) * len(index.terms) + np.tile(term[at], 2))
-    keys = keys[np.append(True, keys[1:] != keys[:-1])]
-    passage, term = keys // len(index.terms), keys % len(index.terms)
-    starts = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
+    passage, item, score = _search_sets(index, np.concatenate([passage, passage - 1]), np.tile(term[at], 2))
     best: dict[tuple[int, int], float] = {}
-    for k, item, score in zip(*map(np.ndarray.tolist, search(index, term, starts)), strict=True):
-        key = int(np.searchsorted(first, passage[starts[k]], "right") - 1), item
-        best[key] = max(best.get(key, 0.0), score)
-    return best
+    for r, i, s in zip((np.searchsorted(first, passage, "right") - 1).tolist(), item.tolist(), score.tolist(), strict=True):
+        best[r, i] = max(best.get((r, i), 0.0), s)
+    return whole | best
 
 
 def _leaks(index: ItemIndex, doc_ids: list[int], texts: pa.Array) -> list[tuple]:
@@ -153,8 +166,8 @@ def _leaks(index: ItemIndex, doc_ids: list[int], texts: pa.Array) -> list[tuple]
         own = words[rows[row] : rows[row + 1]]
         shingles, width, split = index.shingles[item]
         if (row, width) not in seen:
-            seen = {(row, width): run_hashes(own, width)}
-        there = np.isin(shingles, seen[row, width])
+            seen = {(row, width): np.sort(run_hashes(own, width))}
+        there = np.searchsorted(seen[row, width], shingles, "right") > np.searchsorted(seen[row, width], shingles)
         split = min(max(1, split), len(there) - 1) if len(there) > 1 else 0
         parts = there[:split].mean() if split else there.mean(), there[split:].mean()
         if there.mean() >= OVERLAP and min(parts) >= PART_OVERLAP:

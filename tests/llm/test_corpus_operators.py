@@ -125,6 +125,15 @@ def test_leaks_are_found_and_clean_documents_left(spark, none):
     assert decontamination.benchmark_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_items_interrupted_by_other_text_are_found(spark):
+    rng = random.Random(6)
+    item = _text(rng, 40).split()
+    texts = [" ".join([*item[:20], _text(rng, n), *item[20:]]) for n in (10, 60, 100, 2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame([(1, " ".join(item)), (2, _text(rng, 30))], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found.collect()} == {(i, 1, 32 / 36) for i in range(4)}
+
+
 def test_hilbert_curve_visits_neighbours():
     grid = np.indices((8, 8, 8)).reshape(3, -1)
     order = np.argsort(hilbert.hilbert_index(list(grid), 3))
