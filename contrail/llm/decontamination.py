@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
@@ -21,7 +22,7 @@ from contrail.llm.words import run_hashes, slices, word_hashes
 
 K1, B = 1.2, 0.75
 WIDTH = 5
-OVERLAP = 0.8
+OVERLAP = Fraction(4, 5)
 PART_OVERLAP = 0.5
 ITEMS_PER_BLOCK = 8
 INDEX_BYTES = 8 << 20
@@ -170,7 +171,7 @@ def _leaks(index: ItemIndex, doc_ids: list[int], texts: pa.Array) -> list[tuple]
         there = np.searchsorted(seen[row, width], shingles, "right") > np.searchsorted(seen[row, width], shingles)
         split = min(max(1, split), len(there) - 1) if len(there) > 1 else 0
         parts = there[:split].mean() if split else there.mean(), there[split:].mean()
-        if there.mean() >= OVERLAP and min(parts) >= PART_OVERLAP:
+        if np.count_nonzero(there) >= OVERLAP * len(there) and min(parts) >= PART_OVERLAP:
             found.append((doc_ids[row], index.ids[item], score, float(there.mean()), float(parts[0]), float(parts[1])))
     return found
 

@@ -134,6 +134,13 @@ def test_items_interrupted_by_other_text_are_found(spark):
     assert {(r.doc_id, r.item_id, r.overlap) for r in found.collect()} == {(i, 1, 32 / 36) for i in range(4)}
 
 
+def test_items_with_just_enough_shingles_are_found(spark):
+    items = [(n, " ".join(f"{n}w{i}" for i in range(n + 4))) for n in range(30, 61)]
+    docs = [(2 * n + cut, " ".join(t.split()[: n + 4 - n // 5 - cut])) for n, t in items for cut in (0, 1)]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2 * n, n) for n, _ in items}
+
+
 def test_hilbert_curve_visits_neighbours():
     grid = np.indices((8, 8, 8)).reshape(3, -1)
     order = np.argsort(hilbert.hilbert_index(list(grid), 3))
