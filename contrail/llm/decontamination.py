@@ -44,7 +44,7 @@ class ItemIndex:
     block_max: np.ndarray
     thresholds: np.ndarray
     block_thresholds: np.ndarray
-    shingles: list[tuple[np.ndarray, int, int]]
+    shingles: list[tuple[list[tuple[np.ndarray, int]], int]]
     longest: int
 
 
@@ -52,18 +52,21 @@ def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Ite
     """Index items that have words; None if there are none.
 
     An item's threshold is the least score of a passage that holds the asked share of its
-    shingles: its own score less its heaviest words, as many as may be missing. An item whose
-    answer is empty is split into two halves.
+    shingles: its own score less its heaviest words, as many as may be missing. Question and
+    answer have shingles of their own, as other words may stand between them. An item with only
+    one of the two is split into two halves.
     """
     asked, asked_rows = word_hashes(pa.array(questions, pa.string()), lower=True)
     given, given_rows = word_hashes(pa.array(answers, pa.string()), lower=True)
-    texts, kept, splits = [], [], []
+    texts, kept, shingles = [], [], []
     for i, item in enumerate(ids):
         q, a = asked[asked_rows[i] : asked_rows[i + 1]], given[given_rows[i] : given_rows[i + 1]]
         if len(q) + len(a):
             texts.append(np.concatenate([q, a]))
             kept.append(item)
-            splits.append(len(q) if len(a) else len(q) // 2)
+            runs = [(run_hashes(t, min(WIDTH, len(t))), min(WIDTH, len(t))) for t in (q, a) if len(t)]
+            n = len(runs[0][0])
+            shingles.append((runs, n if len(runs) > 1 else min(max(1, len(texts[-1]) // 2), n - 1)))
     if not texts:
         return None
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
@@ -76,12 +79,10 @@ def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Ite
     impacts = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / lengths.mean()))
     starts = np.searchsorted(term, np.arange(len(terms) + 1))
     block_keys, first = np.unique(term * len(texts) + item // ITEMS_PER_BLOCK, return_index=True)
-    widths = [min(WIDTH, len(t)) for t in texts]
-    shingles = [(run_hashes(t, w), w, s) for t, w, s in zip(texts, widths, splits, strict=True)]
     thresholds = np.zeros(len(texts))
     by_item = np.argsort(item, kind="stable")
     for i, own in enumerate(np.split(impacts[by_item], np.cumsum(np.bincount(item))[:-1])):
-        missing = int(len(shingles[i][0]) * (1 - OVERLAP))
+        missing = int(sum(len(hashes) for hashes, _ in shingles[i][0]) * (1 - OVERLAP))
         thresholds[i] = np.sort(own)[: max(1, len(own) - missing)].sum() * (1 - 1e-9)
     return ItemIndex(
         kept, terms, starts, item, impacts, np.maximum.reduceat(impacts, starts[:-1]),
@@ -162,14 +163,17 @@ def _hits(index: ItemIndex, words: np.ndarray, rows: np.ndarray) -> dict[tuple[i
 
 def _leaks(index: ItemIndex, doc_ids: list[int], texts: pa.Array) -> list[tuple]:
     words, rows = word_hashes(texts, lower=True)
-    found, seen = [], {}
+    found, last, seen = [], None, {}
     for (row, item), score in sorted(_hits(index, words, rows).items()):
-        own = words[rows[row] : rows[row + 1]]
-        shingles, width, split = index.shingles[item]
-        if (row, width) not in seen:
-            seen = {(row, width): np.sort(run_hashes(own, width))}
-        there = np.searchsorted(seen[row, width], shingles, "right") > np.searchsorted(seen[row, width], shingles)
-        split = min(max(1, split), len(there) - 1) if len(there) > 1 else 0
+        if row != last:
+            last, seen = row, {}
+        runs, split = index.shingles[item]
+        there = []
+        for shingles, width in runs:
+            if width not in seen:
+                seen[width] = np.sort(run_hashes(words[rows[row] : rows[row + 1]], width))
+            there.append(np.searchsorted(seen[width], shingles, "right") > np.searchsorted(seen[width], shingles))
+        there = np.concatenate(there)
         parts = there[:split].mean() if split else there.mean(), there[split:].mean()
         if np.count_nonzero(there) >= OVERLAP * len(there) and min(parts) >= PART_OVERLAP:
             found.append((doc_ids[row], index.ids[item], score, float(there.mean()), float(parts[0]), float(parts[1])))
@@ -180,12 +184,12 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
     ``items`` holds ``item_id, text`` and may hold ``answer``, with ``text`` the question. A
-    document contains an item if it has at least 0.8 of the item's five-word shingles, and at
-    least half of those of the question and of the answer. Words are compared in ASCII lower
-    case. Items are indexed in blocks of at most 8 MB of text, each of which makes one pass over
-    the documents; an item above that size forms a block of its own. NULL texts contain
-    nothing, and items without words are never found. Items shorter than five words must occur
-    whole.
+    document contains an item if it has at least 0.8 of the item's five-word shingles, and at least
+    half of those of the question and of the answer, wherever the two stand. Words are compared in
+    ASCII lower case. Items are indexed in blocks of at most 8 MB of text, each of which makes one
+    pass over the documents; an item above that size forms a block of its own. NULL texts contain
+    nothing, and items without words are never found. Questions and answers shorter than five words
+    must occur whole.
     """
     answer = F.coalesce("answer", F.lit("")) if "answer" in items.columns else F.lit("")
     known = items.select("item_id", F.coalesce("text", F.lit("")).alias("question"), answer.alias("answer")).distinct()

@@ -141,6 +141,15 @@ def test_items_with_just_enough_shingles_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2 * n, n) for n, _ in items}
 
 
+def test_answers_are_found_apart_from_their_question(spark):
+    question, long = (" ".join(f"{c}{i}" for i in range(20)) for c in "qa")
+    items = [(1, question, "two words"), (2, long, question), (3, None, long)]
+    texts = [f"{question} Answer: two words", f"{question} Answer: two other words", f"{question} x {long}", long]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (2, 2), (2, 3), (3, 3)}
+
+
 def test_hilbert_curve_visits_neighbours():
     grid = np.indices((8, 8, 8)).reshape(3, -1)
     order = np.argsort(hilbert.hilbert_index(list(grid), 3))
