@@ -1,15 +1,18 @@
 """Phrases whose words stand together more often than chance would have it, per language.
 
-Phrases are counted in three passes: words, then pairs of frequent words, then phrases of up to
-five words made of frequent pairs only. No phrase is more frequent than its parts, so this leaves
-out nothing that could reach the threshold. Frequent words and pairs reach the next pass as a
-bitmap of fixed size, in which others may share a bit; that costs time but changes no count.
+Phrases are counted in four passes: words, pairs of frequent words, runs of three words made of
+frequent pairs, and then all phrases of up to five words whose parts are frequent. No phrase is
+more frequent than its parts, so this leaves out nothing that could reach the threshold. What is
+frequent reaches the next pass as a bitmap of fixed size, in which others may share a bit; that
+costs time but changes no count. Counting needs only a key per phrase. Which words a key stands for
+is read once, from texts of one group where the phrase is known to occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,10 @@ from contrail.llm.words import mix, run_hashes, span_hashes, text_bytes
 from contrail.session import write_scratch
 
 LONGEST = 5
+COUNTED = 3
 FILTER_BITS = 1 << 27
 PART_BYTES = 2 << 20
+TEXT_GROUPS = 32749
 
 _CUTS = np.zeros(256, bool)
 _CUTS[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -34,7 +39,10 @@ _LOWER[65:91] += 32
 
 @dataclass
 class Spelled:
-    """Consecutive words of a part of the texts. Words of one piece share a number in ``pieces``."""
+    """Consecutive words of a part of the texts.
+
+    Words of one piece share a number in ``pieces``; texts are grouped by their length.
+    """
 
     data: np.ndarray
     starts: np.ndarray
@@ -42,6 +50,7 @@ class Spelled:
     rows: np.ndarray
     langs: np.ndarray
     pieces: np.ndarray
+    groups: np.ndarray
     ids: np.ndarray
 
     def runs(self, length: int) -> np.ndarray:
@@ -49,6 +58,10 @@ class Spelled:
         n = len(self.ids) - length + 1
         return self.pieces[:n] == self.pieces[length - 1 :] if n > 0 else np.zeros(0, bool)
 
+    def keys(self, length: int) -> np.ndarray:
+        """What tells the phrases of ``length`` words apart, by their first word; a word's key is its id."""
+        return self.ids if length == 1 else run_hashes(self.ids, length) ^ np.uint64(length)
+
 
 def spelled(batch: pa.RecordBatch, size: int) -> Iterator[Spelled]:
     """The words of all texts, in parts of about ``size`` bytes that end where a piece does.
@@ -58,6 +71,7 @@ def spelled(batch: pa.RecordBatch, size: int) -> Iterator[Spelled]:
     data, offsets = text_bytes(batch.column("text"))
     names, bounds = text_bytes(batch.column("lang"))
     langs = mix(span_hashes(names, bounds[:-1], bounds[1:]))
+    lengths = np.diff(offsets).astype(np.uint64)
     stops = np.union1d(np.flatnonzero(_CUTS[data]) + 1, offsets)
     at = 0
     while at < len(data):
@@ -73,7 +87,7 @@ def spelled(batch: pa.RecordBatch, size: int) -> Iterator[Spelled]:
         starts, ends = np.flatnonzero(first), np.flatnonzero(final) + 1
         rows = np.searchsorted(offsets, starts + at, "right") - 1
         ids = mix(span_hashes(part, starts, ends, lower=True) ^ langs[rows])
-        yield Spelled(part, starts, ends, rows, langs[rows], np.cumsum(_CUTS[part])[starts] + rows, ids)
+        yield Spelled(part, starts, ends, rows, langs[rows], np.cumsum(_CUTS[part])[starts] + rows, lengths[rows] % TEXT_GROUPS, ids)
         at = end
 
 
@@ -83,7 +97,7 @@ def _marked(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return bitmap[bit // np.uint64(8)] >> (bit % np.uint64(8)).astype(np.uint8) & 1 == 1
 
 
-def _bitmap(keys: DataFrame, column: str) -> bytes:
+def _bitmap(keys: DataFrame, column: str = "phrase") -> bytes:
     """A bit for every key, in ``FILTER_BITS`` bits however many keys there are."""
     bit = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
@@ -93,101 +107,118 @@ def _bitmap(keys: DataFrame, column: str) -> bytes:
     return bytes(out)
 
 
-def _counted(texts: DataFrame, add: Callable[[PhraseTrie, Spelled], None]) -> DataFrame:
-    """Merged ``(phrase, n)`` of what ``add`` puts into the tries of all tasks."""
+def likely_starts(part: Spelled, bitmap: np.ndarray, known: int, longest: int) -> list[np.ndarray]:
+    """For each length up to ``longest``, which words begin a phrase that may be frequent.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie()
-        for part in (p for b in batches for p in spelled(b, PART_BYTES)):
-            add(trie, part)
-            yield from map(rows, trie.spill())
-        yield from map(rows, trie.spill(everything=True))
+    All its parts of up to ``known`` words have their bit in ``bitmap``.
+    """
+    found, ok = [], np.ones(len(part.ids), bool)
+    for length in range(1, longest + 1):
+        if length > 1:
+            ok = ok[:-1] & ok[1:]
+        if length == 2:
+            ok &= part.runs(2)
+        if length <= known:
+            ok[ok] = _marked(part.keys(length)[ok], bitmap)
+        found.append(ok)
+    return found
 
-    def rows(run: tuple) -> pa.RecordBatch:
-        prefix, keys, counts, _ = run
-        return pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(keys.view(np.int64)), pa.array(counts)], ["prefix", "phrase", "n"])
 
-    runs = texts.mapInArrow(count, "prefix int, phrase long, n long").repartition("prefix")
-    return runs.groupBy("prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+def _place(keys: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """A key for a phrase in the texts of a group."""
+    return keys + groups * np.uint64(0x9E3779B1)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs, and how many words each language has: ``phrase`` (the id of either), ``n``."""
+def _partition(path: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where a phrase's counts are merged: by its place in the trie, split further for common prefixes."""
+    return path * np.int32(16) + (keys % np.uint64(16)).astype(np.int32)
 
-    def add(trie: PhraseTrie, part: Spelled) -> None:
-        for ids in (part.ids, part.langs):
-            trie.add(ids, ids, ids >> np.uint64(32))
 
-    return _counted(texts, add)
+def key_counts(texts: DataFrame, length: int, frequent: bytes = b"") -> DataFrame:
+    """How often each phrase of ``length`` words occurs: ``phrase`` (its key), ``n``, ``text_group`` (one that has it).
 
+    Only phrases whose shorter parts all have their bit in ``frequent`` are counted. For single
+    words the result also has the number of words of each language, by the language's id.
+    """
 
-def pair_counts(texts: DataFrame, frequent: bytes) -> DataFrame:
-    """How often each pair of adjacent words occurs, where both have their bit in ``frequent``."""
+    def rows(run: tuple) -> pa.RecordBatch:
+        path, keys, counts, groups = run
+        columns = [pa.array(_partition(path, keys)), pa.array(keys.view(np.int64)), pa.array(counts), pa.array(groups[:, 0].astype(np.int16))]
+        return pa.RecordBatch.from_arrays(columns, ["prefix", "phrase", "n", "text_group"])
 
-    def add(trie: PhraseTrie, part: Spelled) -> None:
-        good = _marked(part.ids, np.frombuffer(frequent, np.uint8))
-        at = np.flatnonzero(part.runs(2) & good[:-1] & good[1:])
-        trie.add(run_hashes(part.ids, 2)[at], part.ids[at], part.ids[at + 1])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, bitmap = PhraseTrie(1), np.frombuffer(frequent, np.uint8)
+        for part in (p for b in batches for p in spelled(b, PART_BYTES)):
+            at = np.flatnonzero(likely_starts(part, bitmap, length - 1, length)[-1])
+            if len(at):
+                second = part.ids[at + 1] if length > 1 else part.ids[at] >> np.uint64(32)
+                trie.add(part.keys(length)[at], part.ids[at], second, part.groups[at, None])
+            if length == 1:
+                trie.add(part.langs, part.langs, part.langs, part.groups[:, None])
+            yield from map(rows, trie.spill())
+        yield from map(rows, trie.spill(everything=True))
 
-    return _counted(texts, add)
+    runs = texts.mapInArrow(count, "prefix int, phrase long, n long, text_group short").repartition("prefix")
+    return runs.groupBy("prefix", "phrase").agg(F.sum("n").alias("n"), F.min("text_group").alias("text_group")).drop("prefix")
 
 
-def phrase_counts(texts: DataFrame, frequent: bytes) -> tuple[DataFrame, DataFrame]:
-    """Phrases of 2 to 5 words whose pairs all have their bit in ``frequent``, and their words.
+def phrase_counts(texts: DataFrame, frequent: bytes, places: bytes) -> tuple[DataFrame, DataFrame]:
+    """Phrases of 2 to 5 words that may be frequent by their parts in ``frequent``, and their words.
 
-    Returns ``(words, n)``, with a phrase's word ids as an array, and ``(id, lang_id, lang, word)``.
+    Returns ``(phrase, words, n)``, with a phrase's key and its word ids as an array, and
+    ``(id, lang_id, lang, word)``. Phrases of up to three words have been counted before; they are
+    read where ``places`` has a bit for them and the text's group.
     """
-    schema = "prefix int, words array<long>, n long, lang string, word string"
-    names = ["prefix", "words", "n", "lang", "word"]
+    schema = "prefix int, phrase long, words array<long>, n long, lang string, word string"
+    names = ["prefix", "phrase", "words", "n", "lang", "word"]
 
     def rows(run: tuple) -> pa.RecordBatch:
-        prefix, _, counts, words = run
+        path, keys, counts, words = run
+        prefix = _partition(path, keys)
         used = words != 0
         lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(used.sum(1))).astype(np.int32), pa.array(words[used].view(np.int64)))
         none = pa.nulls(len(prefix), pa.string())
-        return pa.RecordBatch.from_arrays([pa.array(prefix), lists, pa.array(counts), none, none], names)
+        return pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(keys.view(np.int64)), lists, pa.array(counts), none, none], names)
 
     def spellings(part: Spelled, at: np.ndarray, langs: pa.Array) -> pa.RecordBatch:
         both = np.column_stack([part.ids[at], part.langs[at]]).ravel()
         lists = pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * 2, pa.array(both.view(np.int64)))
         raw = [_LOWER[part.data[a:b]].tobytes().decode() for a, b in zip(part.starts[at], part.ends[at], strict=True)]
         zeros = np.zeros(len(at), np.int64)
-        columns = [pa.array(zeros.astype(np.int32)), lists, pa.array(zeros), langs.take(pa.array(part.rows[at])).cast(pa.string()), pa.array(raw, pa.string())]
+        columns = [pa.array(zeros.astype(np.int32)), pa.array(zeros), lists, pa.array(zeros), langs.take(pa.array(part.rows[at])).cast(pa.string()), pa.array(raw, pa.string())]
         return pa.RecordBatch.from_arrays(columns, names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, known = PhraseTrie(LONGEST), np.zeros(0, np.uint64)
-        bitmap = np.frombuffer(frequent, np.uint8)
+        bitmap, place = np.frombuffer(frequent, np.uint8), np.frombuffer(places, np.uint8)
         for batch in batches:
             for part in spelled(batch, PART_BYTES):
-                pairs = part.runs(2)
-                keys = run_hashes(part.ids, 2)
-                pairs[pairs] = _marked(keys[pairs], bitmap)
+                starts = likely_starts(part, bitmap, COUNTED, LONGEST)
                 used = np.zeros(len(part.ids), bool)
-                used[:-1] |= pairs
-                used[1:] |= pairs
+                for length in range(2, COUNTED + 1):
+                    here = starts[length - 1]
+                    here[here] = _marked(_place(part.keys(length), part.groups[: len(here)])[here], place)
+                    for k in range(length):
+                        used[k : k + len(here)] |= here
                 ids, where = np.unique(part.ids[used], return_index=True)
                 fresh = ~np.isin(ids, known, assume_unique=True)
                 if fresh.any():
                     known = np.union1d(known, ids[fresh])
                     yield spellings(part, np.flatnonzero(used)[where[fresh]], batch.column("lang"))
-                whole = pairs
                 for length in range(2, LONGEST + 1):
-                    at = np.flatnonzero(whole)
-                    if not len(at):
-                        break
-                    whole = whole[:-1] & pairs[length - 1 :]
-                    words = np.zeros((len(at), LONGEST), np.uint64)
-                    for k in range(length):
-                        words[:, k] = part.ids[at + k]
-                    trie.add(run_hashes(part.ids, length)[at] ^ np.uint64(length), words[:, 0], words[:, 1], words)
+                    at = np.flatnonzero(starts[length - 1])
+                    if len(at):
+                        words = np.zeros((len(at), LONGEST), np.uint64)
+                        for k in range(length):
+                            words[:, k] = part.ids[at + k]
+                        trie.add(part.keys(length)[at], words[:, 0], words[:, 1], words)
                 yield from map(rows, trie.spill())
         yield from map(rows, trie.spill(everything=True))
 
     found, _ = write_scratch(texts.mapInArrow(count, schema), "phrases")
-    merged = found.filter("word IS NULL").repartition("prefix").groupBy("prefix", "words").agg(F.sum("n").alias("n"))
+    merged = found.filter("word IS NULL").repartition("prefix").groupBy("prefix", "phrase", "words").agg(F.sum("n").alias("n"))
     words = found.filter("word IS NOT NULL").select(F.col("words")[0].alias("id"), F.col("words")[1].alias("lang_id"), "lang", "word").distinct()
-    return merged.select("words", "n"), words
+    return merged.drop("prefix"), words
 
 
 def collocations(docs: DataFrame, at_least: int = 100, top: int = 2000) -> DataFrame:
@@ -201,10 +232,17 @@ def collocations(docs: DataFrame, at_least: int = 100, top: int = 2000) -> DataF
     Columns: ``lang, rank, phrase, a, l, r, n, score``. Other columns of ``docs`` are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words, _ = write_scratch(word_counts(texts).filter(F.col("n") >= at_least), "phrases")
-    pairs = pair_counts(texts, _bitmap(words, "phrase")).filter(F.col("n") >= at_least)
-    phrases, spelling = phrase_counts(texts, _bitmap(pairs, "phrase"))
-    phrases, _ = write_scratch(phrases.filter(F.col("n") >= at_least), "phrases")
+    words, _ = write_scratch(key_counts(texts, 1).filter(F.col("n") >= at_least), "phrases")
+    frequent, counted = _bitmap(words), []
+    for length in range(2, COUNTED + 1):
+        found, _ = write_scratch(key_counts(texts, length, frequent).filter(F.col("n") >= at_least), "phrases")
+        frequent = (np.frombuffer(frequent, np.uint8) | np.frombuffer(_bitmap(found), np.uint8)).tobytes()
+        counted.append(found)
+    counted = reduce(DataFrame.unionByName, counted)
+    places = counted.select((F.col("phrase").bitwiseAND(F.lit(FILTER_BITS - 1)) + F.col("text_group") * F.lit(0x9E3779B1)).alias("place"))
+    phrases, spelling = phrase_counts(texts, frequent, _bitmap(places, "place"))
+    phrases = phrases.join(counted.select("phrase", F.col("n").alias("before")), "phrase", "left").withColumn("n", F.coalesce("before", "n"))
+    phrases, _ = write_scratch(phrases.filter(F.col("n") >= at_least).select("words", "n"), "phrases")
 
     size = F.size("words")
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1)))
