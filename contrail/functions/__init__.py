@@ -12,7 +12,7 @@ from contrail.functions.columns import (
     utc_month,
     whole_seconds,
 )
-from contrail.functions.jsontext import is_json, is_json_array, is_json_object, json_array_elements
+from contrail.functions.jsontext import is_json, is_json_array, is_json_object, json_array_objects
 
 __all__ = [
     "concat_fields",
@@ -28,5 +28,5 @@ __all__ = [
     "is_json",
     "is_json_array",
     "is_json_object",
-    "json_array_elements",
+    "json_array_objects",
 ]

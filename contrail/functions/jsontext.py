@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark reads single quotes and NaN by default; JSON has neither.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -17,7 +20,7 @@ def is_json(text: Column | str) -> Column:
     an object: only a single value leaves both with the members they had. NULL gives false.
     """
     t = _col(text)
-    in_array = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    in_array = F.size(F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", STRICT)) == 2
     in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1
     return F.coalesce(in_array & in_object, F.lit(False))
 
@@ -33,6 +36,15 @@ def is_json_object(text: Column | str) -> Column:
     return F.when(t.isNotNull(), is_json(t) & F.json_object_keys(t).isNotNull())
 
 
-def json_array_elements(text: Column | str) -> Column:
-    """The elements of a JSON array as JSON texts (strings without quotes); NULL for other text."""
-    return F.from_json(_col(text), "array<string>")
+def json_array_objects(text: Column | str) -> Column:
+    """The elements of a JSON array as JSON texts, NULL for those that aren't objects.
+
+    NULL for text that isn't an array. Spark hands strings out without their quotes, so a string
+    may read like an object. Only a text with a quote before a brace can hold one; there the kind
+    of each element is taken from a typed reading of the array.
+    """
+    t = _col(text)
+    objects = F.transform(F.from_json(t, "array<string>", STRICT), lambda e: F.when(F.json_object_keys(e).isNotNull(), e))
+    kinds = F.transform(F.from_json(t, "array<variant>", STRICT), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+    typed = F.zip_with(objects, kinds, lambda e, is_object: F.when(F.coalesce(is_object, F.lit(False)), e))
+    return F.when(t.rlike(r'"\s*\{'), F.coalesce(typed, objects)).otherwise(objects)

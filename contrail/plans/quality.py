@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import is_json_object
+from contrail.functions.jsontext import STRICT
 from contrail.operators.relational import scalar
 from contrail.plans.common import ARRIVED, DEPARTED
 from contrail.plans.registry import _first_failed, split_valid
@@ -67,12 +68,12 @@ def passenger_contact_conflicts(tickets: DataFrame) -> DataFrame:
 def passenger_contacts_parsed(tickets: DataFrame) -> DataFrame:
     """Phone and email from each ticket's JSON contact text, flagging text that is not an object."""
     ok = is_json_object("contact_data")
-    v = F.try_parse_json("contact_data")
+    contact = F.from_json("contact_data", "phone string, email string", STRICT)
     return tickets.select(
         "ticket_no",
         "passenger_id",
-        F.when(ok, F.try_variant_get(v, "$.phone", "string")).alias("phone"),
-        F.when(ok, F.try_variant_get(v, "$.email", "string")).alias("email"),
+        F.when(ok, contact.phone).alias("phone"),
+        F.when(ok, contact.email).alias("email"),
         ok.alias("contact_valid"),
     )
 

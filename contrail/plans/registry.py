@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions import is_json, is_json_array, json_array_elements, utc_date
+from contrail.functions import is_json, is_json_array, json_array_objects, utc_date
 from contrail.operators.graph import connected_components
 from contrail.operators.skew import skewed_join
 from contrail.operators.nested import explode_arrays, flatten_structs, parse_json_records
@@ -171,9 +171,9 @@ def parse_api_bodies(api_responses: DataFrame) -> tuple[DataFrame, DataFrame, Da
         "request_id", "endpoint", "inn", "body", is_json_array("body").alias("_ok")
     )
     elements = parsed.filter("_ok").select(
-        "request_id", "endpoint", "inn", F.posexplode(json_array_elements("body")).alias("position", "_e")
+        "request_id", "endpoint", "inn", F.posexplode(json_array_objects("body")).alias("position", "_e")
     )
-    named = elements.filter(F.json_object_keys("_e").isNotNull()).withColumn(
+    named = elements.filter("_e IS NOT NULL").withColumn(
         "_e", F.from_json("_e", "inn string, ogrn string, href string")
     )
     entities = named.select(

@@ -1,5 +1,6 @@
 """Partition merges, JSON validity and array explosion on small hand-made rows."""
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from contrail.functions import is_json_array, is_json_object
 from contrail.operators.graph import connected_components
 from contrail.operators.nested import explode_arrays, parse_json_records
 from contrail.plans.operations import routes_never_flown
+from contrail.plans.registry import parse_api_bodies
 from contrail.sources.sinks import merge_into_partitions, overwrite_partitioned
 
 
@@ -39,6 +41,7 @@ def test_json_validity(spark):
         "[1]": (True, False), "[1]\n": (True, False), ' {"a":1,"a":2} ': (False, True), '[{"a":1,"a":2}]': (True, False),
         "[1] [2]": (False, False), "[1] junk]": (False, False), '{"a":1} {"b":2}': (False, False), '{"a":1}\n': (False, True),
         "[1],[2]": (False, False), "[1": (False, False), "": (False, False), "3": (False, False), "null": (False, False), "[]": (True, False),
+        "['a']": (False, False), "{'phone':'5'}": (False, False), '["a\tb"]': (False, False), "[NaN]": (False, False), "1,0],[": (False, False),
     }
     df = spark.createDataFrame([(t,) for t in cases], "t string")
     got = {r.t: (r.a, r.o) for r in df.select("t", is_json_array("t").alias("a"), is_json_object("t").alias("o")).collect()}
@@ -51,6 +54,17 @@ def test_objects_of_mixed_arrays_survive(spark):
     assert sorted(map(tuple, out.collect())) == [(1, 1), (1, 2)]
 
 
+def test_strings_that_look_like_objects_are_no_entities(spark):
+    # Invented response bodies: a quoted object, a repeated field, an escaped quote before a brace.
+    bodies = ['["{\\"inn\\":\\"1\\"}", {"inn": "2"}, "{}"]', '[{"inn": "3", "inn": "4"}]', '[{"inn": "\\"{", "ogrn": "5"}]', "['x']", None]
+    rows = [(i, "registry", str(i), dt.datetime(2026, 1, 1), 200, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id long, endpoint string, inn string, requested_at timestamp, http_status int, body string")
+    entities, quarantine, skipped = parse_api_bodies(df)
+    found = {(r.request_id, r.position, r.entity_inn) for r in entities.collect()}
+    assert found == {(0, 1, "2"), (1, 0, "4"), (2, 0, '"{')}
+    assert [r.request_id for r in quarantine.collect()] == [3] and skipped.first()[0] == 1
+
+
 def test_only_chosen_arrays_explode(spark):
     df = spark.range(1).select(F.expr("array(named_struct('y', array(1, 2)))").alias("x"), F.expr("array(1, 2, 3)").alias("x_z"))
     out = explode_arrays(df, ["x"])
