@@ -13,7 +13,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from http.client import HTTPException
 
 import pandas as pd
@@ -26,6 +26,43 @@ RESPONSE_SCHEMA = (
 )
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
+#: Sends a GET request for a URL, given a timeout in seconds; returns the status and the body.
+Transport = Callable[[str, float], tuple[int, bytes]]
+
+
+def open_url(url: str, timeout: float) -> tuple[int, bytes]:
+    """Fetch a URL; an error status is returned like any other, a lost connection raises."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            return response.status or 200, response.read()
+    except urllib.error.HTTPError as error:
+        return error.code, error.read()
+
+
+def fetch_one(
+    url: str, send: Transport = open_url, timeout: float = 10.0, retries: int = 3, backoff: float = 0.5
+) -> tuple[int | None, str | None, int, str | None]:
+    """Status, body, number of attempts and error of one request.
+
+    Overload, server errors, timeouts and lost connections are tried again, after twice the wait
+    each time. Other statuses, malformed URLs and bodies that aren't UTF-8 are final.
+    """
+    for attempt in range(1, retries + 2):
+        status, body = None, None
+        try:
+            status, raw = send(url, timeout)
+            error = None if status == 200 else f"HTTP {status}"
+            body = raw.decode("utf-8") or None
+            again = status in RETRY_STATUSES
+        except ValueError as problem:
+            error, again = type(problem).__name__, status in RETRY_STATUSES
+        except (OSError, HTTPException) as problem:
+            error, again = type(problem).__name__, True
+        if not again or attempt > retries:
+            break
+        time.sleep(backoff * 2 ** (attempt - 1))
+    return status, body, attempt, error
+
 
 def request_table(inns: DataFrame, endpoints: list[str], url_template: str) -> DataFrame:
     """One request per (endpoint, inn); ``url_template`` uses ``{endpoint}`` and ``{inn}``."""
@@ -42,47 +79,24 @@ def fetch_responses(
     retries: int = 3,
     backoff: float = 0.5,
     tasks: int | None = None,
+    send: Transport = open_url,
 ) -> DataFrame:
     """Fetch every request's URL on the executors; one response row per request.
 
     Requests are dealt out to ``tasks`` tasks (default: the cluster's cores), which bounds the
     number of calls made at once. A request that fails, whatever the reason, has its ``error``
-    set. The result is lazy and every action fetches again, so write it once and read that.
+    set. ``send`` makes the calls and can be exchanged, for another client or for tests. The
+    result is lazy and every action fetches again, so write it once and read that.
     """
-    secret = dict(secret or {})
-
-    # Defined here so the task function is shipped by value and needs no package import.
-    def _fetch_one(url: str, secret: Mapping[str, str], timeout: float, retries: int, backoff: float):
-        full = url
-        if secret:
-            sep = "&" if urllib.parse.urlparse(url).query else "?"
-            full = url + sep + urllib.parse.urlencode(dict(secret))
-        attempt = 0
-        while True:
-            attempt += 1
-            status, body, error = None, None, None
-            try:
-                with urllib.request.urlopen(full, timeout=timeout) as resp:
-                    body = resp.read().decode("utf-8")
-                    status = getattr(resp, "status", None) or 200
-            except urllib.error.HTTPError as exc:
-                status = exc.code
-                body = exc.read().decode("utf-8", errors="replace") or None
-                error = f"HTTP {exc.code}"
-            except (OSError, HTTPException, ValueError) as exc:
-                error = type(exc).__name__
-            retry = (status in RETRY_STATUSES) or (status is None and error is not None)
-            if not retry or attempt > retries:
-                return status, body, attempt, error
-            time.sleep(backoff * (2 ** (attempt - 1)))
+    added = urllib.parse.urlencode(dict(secret or {}))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for endpoint, inn, url in zip(batch["endpoint"], batch["inn"], batch["url"]):
+            for endpoint, inn, url in zip(batch["endpoint"], batch["inn"], batch["url"], strict=True):
                 at = dt.datetime.now(dt.timezone.utc)
-                status, body, attempts, error = _fetch_one(url, secret, timeout, retries, backoff)
-                rows.append((endpoint, inn, url, at, status, body, attempts, error))
+                full = url + ("&" if "?" in url else "?") + added if added else url
+                rows.append((endpoint, inn, url, at, *fetch_one(full, send, timeout, retries, backoff)))
             out = pd.DataFrame(
                 rows, columns=["endpoint", "inn", "url", "requested_at", "http_status", "body", "attempts", "error"]
             )
