@@ -76,19 +76,27 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(w[0] - w[1] * centre / scale), float(w[1] / scale)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
+def fit_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    rows: int = SAMPLE_ROWS,
+    text_bytes: int = SAMPLE_TEXT_BYTES,
+    dictionary_bytes: int = DICTIONARY_BYTES,
+) -> QualityModel:
     """Fit the model to labelled documents.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad, else ignored). The fit reads at
     most ``rows`` documents of each class, chosen by a hash of their id among those of up to
-    16 KiB; half of them fill the dictionaries and half the curve. Without documents of both
+    ``text_bytes`` (16 KiB); half of them are for the dictionaries and half for the curve. A
+    dictionary takes texts until it has ``dictionary_bytes`` (448 KiB). These are bounds on the
+    sample that is learned from; scoring reads every text whole. Without documents of both
     classes every text gets the share of good labels as its score (one half without labels).
     """
     labels = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1)).distinct()
     share = dict(labels.groupBy("quality").count().collect())
     pick = lambda q: labels.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     chosen = F.broadcast(pick(0).unionByName(pick(1)))
-    texts = docs.select("doc_id", "text").filter(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
+    texts = docs.select("doc_id", "text").filter(F.octet_length("text").between(1, text_bytes))
     sample = texts.join(chosen, "doc_id").select("doc_id", "quality", "text").toPandas()
     sample = sample.sort_values("doc_id", key=lambda s: pd.util.hash_array(s.to_numpy()))
     by_class = {q: [t.encode() for t in sample.text[sample.quality == q]] for q in (0, 1)}
@@ -96,7 +104,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
         good = (share.get(1, 0) + 1) / (sum(share.values()) + 2)
         return QualityModel(b"", b"", 0.0, float(np.log(good / (1 - good))), 0.0)
     halves = {q: (t[: len(t) // 2], t[len(t) // 2 :]) for q, t in by_class.items()}
-    bad, good = (b"".join(halves[q][0])[:DICTIONARY_BYTES] for q in (0, 1))
+    bad, good = (b"".join(halves[q][0])[:dictionary_bytes] for q in (0, 1))
     rest = halves[0][1] + halves[1][1]
     y = np.repeat([0.0, 1.0], [len(halves[0][1]), len(halves[1][1])])
     weight = np.where(y == 1, share[1] / y.sum(), share[0] / (1 - y).sum()) * len(y) / sum(share.values())

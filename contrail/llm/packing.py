@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,8 +27,8 @@ from contrail.session import write_scratch
 CAPACITY = 2048
 GROUPS = 1024
 SMALL = 8
-CACHE_WORDS = 3_000_000
-SLICE_BYTES = 4 << 20
+CACHE_WORDS = 1_000_000
+SLICE_BYTES = 1 << 19
 SPACE = r"(\s|\p{Z}|[\x0b\x1c-\x1f]|\x{85})"
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -98,12 +97,6 @@ class WordTokens:
                 yield ids[rows[i] : rows[i + 1]]
 
 
-@lru_cache(maxsize=1)
-def worker_tokens(path: str) -> WordTokens:
-    """The tokenizer of this Python worker, which keeps its words from task to task."""
-    return WordTokens(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Cut each document's tokens into pieces of at most ``capacity``.
 
@@ -113,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = worker_tokens(tokenizer_path)
+        tokens = WordTokens(tokenizer_path)
         for batch in (s for b in batches for s in slices(b, size=SLICE_BYTES)):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(batch.column("text")), strict=True):

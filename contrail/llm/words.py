@@ -7,6 +7,7 @@ known by 64-bit hashes, so no task ever builds Python strings for them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,13 @@ import pyarrow as pa
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 STEP = np.uint64(0xD6E8FEB86659FD93)
 SLICE_BYTES = 2 << 20
+RUN_BYTES = 1 << 18
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,14 +34,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2**64; they grow to the longest slice seen."""
-    if len(_powers["up"]) < n:
-        inverse = np.uint64(pow(int(BASE), -1, 2**64))
-        for name, factor in (("up", BASE), ("down", inverse)):
-            steps = np.full(n, factor, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"][:n], _powers["down"][:n]
+    """Powers of BASE and of its inverse modulo 2**64."""
+    inverse = np.uint64(pow(int(BASE), -1, 2**64))
+    steps = np.stack([np.full(n, BASE, np.uint64), np.full(n, inverse, np.uint64)])
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
+
+
+@lru_cache(maxsize=1)
+def _usual_tables() -> tuple[np.ndarray, np.ndarray]:
+    """The tables for runs of words of up to ``RUN_BYTES``, which a worker keeps."""
+    return _power_tables(RUN_BYTES + 1)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,13 +84,23 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of the bytes from each start to its end, the same wherever they stand."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """A 64-bit hash of the bytes from each start to its end, the same wherever they stand.
+
+    Spans are in order and don't overlap. They are hashed in runs of ``RUN_BYTES``, so memory
+    doesn't grow with the texts unless a single span is longer.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    codes, at = _LOWER_CODES if lower else _BYTE_CODES, 0
+    while at < len(starts):
+        end = max(at + 1, int(np.searchsorted(ends, starts[at] + RUN_BYTES, "right")))
+        run = data[starts[at] : ends[end - 1]]
+        up, down = _usual_tables() if len(run) <= RUN_BYTES else _power_tables(len(run) + 1)
+        sums = np.zeros(len(run) + 1, np.uint64)
+        np.cumsum(codes[run] * up[: len(run)], out=sums[1:])
+        first, last = starts[at:end] - starts[at], ends[at:end] - starts[at]
+        out[at:end] = (sums[last] - sums[first]) * down[first]
+        at = end
+    return mix(out)
 
 
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
