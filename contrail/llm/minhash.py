@@ -122,7 +122,10 @@ def verified_links(batch: pa.Table, percent: int, cross: bool) -> list[tuple[int
     """
     ids = batch.column("doc_id").to_numpy()
     side = batch.column("block").to_numpy()
-    hashes, rows = shingle_sets(batch.column("text").combine_chunks())
+    parts = [shingle_sets(s.column("text")) for b in batch.to_batches() for s in slices(b)]
+    hashes = np.concatenate([h for h, _ in parts])
+    rows = np.append(0, np.cumsum(np.concatenate([np.diff(r) for _, r in parts])))
+    del parts
     registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
     sizes = np.diff(rows)
     values, codes = np.unique(hashes, return_inverse=True)
