@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A sort-merge join sends every row of a key to one task. ``skewed_join`` finds the keys of
-the large side that hold more than ``fraction`` of its rows, spreads each such key over
+A sort-merge join sends every row of a key to one task. Adaptive execution splits such tasks by
+what the shuffle has measured, which costs no pass of its own. Where it is off, ``skewed_join``
+finds the keys of the large side that hold more than ``fraction`` of its rows, spreads each such key over
 several salt values, and copies the matching rows of the other side once per salt. The
 set of hot keys has at most ``1 / fraction`` members, so broadcasting it is safe at any
 scale; all other keys join exactly as before.
@@ -36,7 +37,7 @@ def skewed_join(
     how: str = "inner",
     fraction: float = DEFAULT_FRACTION,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` salted.
+    """``big.join(small, key, how)`` with hot keys of ``big`` spread over many tasks.
 
     ``how`` is one of inner, left, left_semi or left_anti: every row of ``big`` meets exactly
     one copy of its partners, so results equal the plain join. The salt is a hash of the row, so
@@ -44,6 +45,9 @@ def skewed_join(
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    conf = big.sparkSession.conf
+    if all(conf.get(f"spark.sql.adaptive.{name}") == "true" for name in ("enabled", "skewJoin.enabled")):
+        return big.join(small, key, how)
     hot = F.broadcast(hot_keys(big, key, fraction))
     salted_big = (
         big.join(hot, key, "left")

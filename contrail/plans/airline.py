@@ -33,6 +33,7 @@ from contrail.operators.relational import (
     top_k,
 )
 from contrail.plans.common import ARRIVED, flight_duration, not_cancelled, segments_with_flights
+from contrail.session import write_scratch
 from contrail.sources.tables import Tables
 
 DEFAULT_CITY = "Rielven"
@@ -128,17 +129,26 @@ def max_segments_passenger(tickets: DataFrame, ticket_flights: DataFrame) -> Dat
 _PASSENGER = ["passenger_id", "passenger_name", "contact_data"]
 
 
-def _tied_passengers(per_ticket: DataFrame, tickets: DataFrame, measure: str, extreme: str) -> DataFrame:
-    """Groups of (id, name, contact) whose total equals the extreme per-passenger total."""
-    rows = per_ticket.join(tickets.select("ticket_no", *_PASSENGER), "ticket_no")
-    per_id = rows.groupBy("passenger_id").agg(F.sum(measure).alias("total"))
-    agg = F.min if extreme == "min" else F.max
-    target = scalar(per_id, agg("total"))
-    return (
-        rows.groupBy(*_PASSENGER)
-        .agg(F.sum(measure).alias("total"))
-        .filter(F.col("total") == target)
-    )
+def _tied_passengers(rows: DataFrame, measure: str, extreme: str) -> DataFrame:
+    """Groups of (id, name, contact) whose total equals the extreme per-passenger total.
+
+    ``rows`` has one row per ticket. They are summed by group once, and passengers' totals come
+    from the groups, so both levels share one pass over the tickets.
+    """
+    groups = rows.groupBy(*_PASSENGER).agg(F.sum(measure).alias("total"))
+    per_id = groups.groupBy("passenger_id").agg(F.sum("total").alias("total"))
+    return groups.filter(F.col("total") == scalar(per_id, (F.min if extreme == "min" else F.max)("total")))
+
+
+def _lowest_spenders(rows: DataFrame) -> DataFrame:
+    total = F.col("total").cast("decimal(20,2)")
+    line = concat_fields(*_PASSENGER, stringify(total)).alias("line")
+    return _tied_passengers(rows, "amount", "min").select(*_PASSENGER, total.alias("total_amount"), line)
+
+
+def _longest_flyers(rows: DataFrame) -> DataFrame:
+    line = concat_fields(*_PASSENGER, format_duration("total")).alias("line")
+    return _tied_passengers(rows, "seconds", "max").select(*_PASSENGER, F.col("total").cast("long").alias("total_seconds"), line)
 
 
 def lowest_spenders(tickets: DataFrame, ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
@@ -146,13 +156,7 @@ def lowest_spenders(tickets: DataFrame, ticket_flights: DataFrame, flights: Data
     kept = flights.filter(not_cancelled()).select("flight_id")
     segs = segments_with_flights(ticket_flights.select("ticket_no", "flight_id", "amount"), kept, "left_semi")
     per_ticket = segs.groupBy("ticket_no").agg(F.sum("amount").alias("amount"))
-    tied = _tied_passengers(per_ticket, tickets, "amount", "min")
-    total = F.col("total").cast("decimal(20,2)")
-    return tied.select(
-        *_PASSENGER,
-        total.alias("total_amount"),
-        concat_fields(*_PASSENGER, stringify(total)).alias("line"),
-    )
+    return _lowest_spenders(per_ticket.join(tickets.select("ticket_no", *_PASSENGER), "ticket_no"))
 
 
 def longest_flyers(tickets: DataFrame, ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
@@ -160,12 +164,26 @@ def longest_flyers(tickets: DataFrame, ticket_flights: DataFrame, flights: DataF
     arrived = flight_duration(flights.filter(F.col("status") == ARRIVED)).select("flight_id", "duration")
     segs = segments_with_flights(ticket_flights.select("ticket_no", "flight_id"), arrived)
     per_ticket = segs.groupBy("ticket_no").agg(F.sum("duration").alias("seconds"))
-    tied = _tied_passengers(per_ticket, tickets, "seconds", "max")
-    return tied.select(
-        *_PASSENGER,
-        F.col("total").cast("long").alias("total_seconds"),
-        concat_fields(*_PASSENGER, format_duration("total")).alias("line"),
+    return _longest_flyers(per_ticket.join(tickets.select("ticket_no", *_PASSENGER), "ticket_no"))
+
+
+def ticket_totals(tickets: DataFrame, ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
+    """Every ticket with what several questions ask of its segments.
+
+    ``segments`` (NULL without any), ``kept`` and ``amount`` on flights that were not cancelled,
+    ``flown`` and ``seconds`` on arrived flights.
+    """
+    attrs = flight_duration(flights).select("flight_id", "status", "duration")
+    segs = segments_with_flights(ticket_flights.select("ticket_no", "flight_id", "amount"), attrs, "left")
+    arrived = F.col("status") == ARRIVED
+    per_ticket = segs.groupBy("ticket_no").agg(
+        F.count("*").alias("segments"),
+        F.count_if(not_cancelled()).alias("kept"),
+        F.sum(F.when(not_cancelled(), F.col("amount"))).alias("amount"),
+        F.count_if(arrived).alias("flown"),
+        F.sum(F.when(arrived, F.col("duration"))).alias("seconds"),
     )
+    return tickets.select("ticket_no", "book_ref", *_PASSENGER).join(per_ticket, "ticket_no", "left")
 
 
 # ---------------------------------------------------------------- route network
@@ -246,9 +264,17 @@ def most_flown_model(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     return top_k(per_model, [F.desc("flights"), F.asc("model")], 1)
 
 
+def flight_totals(ticket_flights: DataFrame) -> DataFrame:
+    """Per flight, its segment rows ``n`` and their fares ``revenue``."""
+    return ticket_flights.groupBy("flight_id").agg(F.count("*").alias("n"), F.sum("amount").alias("revenue"))
+
+
 def most_passengers_model(ticket_flights: DataFrame, flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     """The aircraft model with the most segment rows on arrived flights."""
-    per_flight = ticket_flights.groupBy("flight_id").agg(F.count("*").alias("n"))
+    return _most_passengers_model(flight_totals(ticket_flights), flights, aircrafts)
+
+
+def _most_passengers_model(per_flight: DataFrame, flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     arrived = flights.filter(F.col("status") == ARRIVED).select("flight_id", "aircraft_code")
     per_code = per_flight.join(arrived, "flight_id").groupBy("aircraft_code").agg(F.sum("n").alias("n"))
     per_model = per_code.join(aircrafts.select("aircraft_code", "model"), "aircraft_code").groupBy("model").agg(
@@ -294,9 +320,12 @@ def destinations_on_day(
 
 def top_revenue_flight(flights: DataFrame, ticket_flights: DataFrame) -> DataFrame:
     """The arrived flight with the greatest fare total; ties go to the smaller flight_id."""
-    revenue = ticket_flights.groupBy("flight_id").agg(F.sum("amount").alias("revenue"))
+    return _top_revenue_flight(flights, flight_totals(ticket_flights))
+
+
+def _top_revenue_flight(flights: DataFrame, per_flight: DataFrame) -> DataFrame:
     arrived = flights.filter(F.col("status") == ARRIVED).select("flight_id")
-    candidates = revenue.join(arrived, "flight_id").filter(F.col("revenue").isNotNull())
+    candidates = per_flight.join(arrived, "flight_id").filter(F.col("revenue").isNotNull())
     return top_k(
         candidates.select("flight_id", F.col("revenue").cast("decimal(20,2)").alias("revenue")),
         [F.desc("revenue"), F.asc("flight_id")],
@@ -357,26 +386,33 @@ ANSWER_SCHEMA = "id int, response string"
 
 
 def answer_rows(t: Tables) -> DataFrame:
-    """All 21 answers with default parameters as ``(id int, response string)`` rows."""
+    """All 21 answers with default parameters as ``(id int, response string)`` rows.
+
+    What several questions ask of the segments is summed by ticket and by flight first and
+    written, so the segment table is read twice and the ticket table once for all of them.
+    """
+    tickets, _ = write_scratch(ticket_totals(t.tickets, t.ticket_flights, t.flights), "answers")
+    per_flight, _ = write_scratch(flight_totals(t.ticket_flights), "answers")
+    with_segments = tickets.filter("segments IS NOT NULL")
     parts = [
-        (1, largest_booking(t.tickets), "max_tickets"),
-        (2, above_average_bookings(t.tickets, t.bookings), "above_average"),
-        (3, repeated_parties(t.tickets), "repeated_parties"),
-        (4, party_members(t.tickets), "line"),
-        (5, max_segments_booking(t.tickets, t.ticket_flights), "max_segments"),
-        (6, max_segments_booking_passenger(t.tickets, t.ticket_flights), "max_segments"),
-        (7, max_segments_passenger(t.tickets, t.ticket_flights), "max_segments"),
-        (8, lowest_spenders(t.tickets, t.ticket_flights, t.flights), "line"),
-        (9, longest_flyers(t.tickets, t.ticket_flights, t.flights), "line"),
+        (1, largest_booking(tickets), "max_tickets"),
+        (2, above_average_bookings(tickets, t.bookings), "above_average"),
+        (3, repeated_parties(tickets), "repeated_parties"),
+        (4, party_members(tickets), "line"),
+        (5, _max_segments(with_segments, ["book_ref"]), "max_segments"),
+        (6, _max_segments(with_segments, ["book_ref", "passenger_id"]), "max_segments"),
+        (7, _max_segments(with_segments, ["passenger_id"]), "max_segments"),
+        (8, _lowest_spenders(tickets.filter("kept > 0")), "line"),
+        (9, _longest_flyers(tickets.filter("flown > 0")), "line"),
         (10, multi_airport_cities(t.airports), "city"),
         (11, least_connected_cities(t.flights, t.airports), "city"),
         (12, unlinked_city_pairs(t.flights, t.airports), "line"),
         (13, cities_without_direct_link(t.flights, t.airports), "city"),
         (14, most_flown_model(t.flights, t.aircrafts), "model"),
-        (15, most_passengers_model(t.ticket_flights, t.flights, t.aircrafts), "model"),
+        (15, _most_passengers_model(per_flight, t.flights, t.aircrafts), "model"),
         (16, net_overrun_minutes(t.flights), "overrun_minutes"),
         (17, destinations_on_day(t.flights, t.airports), "city"),
-        (18, top_revenue_flight(t.flights, t.ticket_flights), "flight_id"),
+        (18, _top_revenue_flight(t.flights, per_flight), "flight_id"),
         (19, quietest_day(t.flights), "day"),
         (20, daily_departures(t.flights, t.airports), "per_day"),
         (21, long_haul_cities(t.flights, t.airports), "city"),
@@ -412,7 +448,7 @@ def run_largest_booking(spark: SparkSession, base: str) -> DataFrame:
 
 def run_above_average_bookings(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return above_average_bookings(t.tickets, t.bookings)
+    return above_average_bookings(tickets, t.bookings)
 
 
 def run_repeated_parties(spark: SparkSession, base: str) -> DataFrame:
