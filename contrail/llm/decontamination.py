@@ -26,6 +26,7 @@ OVERLAP = Fraction(4, 5)
 PART_OVERLAP = 0.5
 ITEMS_PER_BLOCK = 8
 INDEX_BYTES = 8 << 20
+CELLS_AT_ONCE = 1 << 20
 LEAK_SCHEMA = "doc_id long, item_id long, score double, overlap double, question_overlap double, answer_overlap double"
 
 
@@ -104,7 +105,22 @@ def search(index: ItemIndex, terms: np.ndarray, starts: np.ndarray) -> tuple[np.
     """Passage, item (by place in the index) and score wherever a passage reaches an item's threshold.
 
     ``terms`` holds the distinct terms of all passages end to end, ``starts`` where each begins.
+    Passages are searched in runs whose postings and bounds fit a fixed number of cells, so memory
+    depends neither on their number nor on that of the items.
     """
+    cells = np.add.reduceat(np.diff(index.starts)[terms], starts) + len(index.block_thresholds)
+    cuts = np.flatnonzero(np.diff(np.cumsum(cells) // CELLS_AT_ONCE)) + 1
+    ends = np.append(starts, len(terms))
+    found = []
+    for first, last in zip(np.append(0, cuts), np.append(cuts, len(starts)), strict=True):
+        passage, item, score = _search_run(index, terms[ends[first] : ends[last]], starts[first:last] - ends[first])
+        found.append((passage + first, item, score))
+    passages, items, scores = (np.concatenate(column) for column in zip(*found, strict=True))
+    return passages, items, scores
+
+
+def _search_run(index: ItemIndex, terms: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``search`` over passages that fit into memory at once."""
     possible = np.add.reduceat(index.term_max[terms], starts) >= index.thresholds.min()
     owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(terms))))
     terms, owner = terms[possible[owner]], owner[possible[owner]]
