@@ -195,22 +195,33 @@ def _links(units: DataFrame, cosine: float) -> DataFrame:
     placed = units.withColumn("near", nearest("unit")).select("vec_id", "unit", "copies", "near.*")
     placed, _ = global_positions(placed, ["pivot", "away", "vec_id"], "at")
     placed = placed.withColumn("block", F.expr(f"int(at div {BLOCK_ROWS})"))
-    balls = placed.groupBy("block", "pivot").agg(F.max("away").alias("radius")).toPandas()
-    reach = np.sqrt(2 - 2 * cosine) + SLACK
-    centre, radius, block = pivots[balls["pivot"].to_numpy()], balls.radius.to_numpy(), balls.block.to_numpy()
-    pairs = set()
-    for i in range(len(balls)):
-        close = distances(centre[i : i + 1], centre)[0] <= radius[i] + radius + reach
-        pairs.update((min(block[i], b), max(block[i], b)) for b in np.unique(block[close]))
-    rows = [(int(own), int(i), int(j)) for i, j in pairs for own in {i, j}]
-    targets = spark.createDataFrame(rows, "block int, i int, j int")
+    placed, _ = write_scratch(placed.select("vec_id", "unit", "copies", "pivot", "away", "block"), "vectors")
+    pairs = _near_blocks(placed, pivots, np.sqrt(2 - 2 * cosine) + SLACK)
+    targets = pairs.withColumn("block", F.explode(F.array_distinct(F.array("i", "j"))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["i", "j"]):
             yield block_links(group, cosine)
 
     sent = placed.select("vec_id", "unit", "copies", "block").join(targets, "block").select("i", "j", "block", "vec_id", "unit", "copies")
-    return sent.repartition(max(len(pairs), 1), "i", "j").sortWithinPartitions("i", "j").mapInArrow(compare, "vec_id long, n long, other long")
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return sent.repartition(parts, "i", "j").sortWithinPartitions("i", "j").mapInArrow(compare, "vec_id long, n long, other long")
+
+
+def _near_blocks(placed: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
+    """Pairs ``(i, j)`` of blocks, ``i <= j``, that may hold vectors within ``reach`` of each other.
+
+    The vectors of a block near one pivot form a ball around it. Two blocks are compared if any of
+    their balls come close enough. Only the distances between pivots, at most 256 squared, come
+    from the driver.
+    """
+    balls = placed.groupBy("block", "pivot").agg(F.max("away").alias("radius"))
+    one, other = np.indices((len(pivots), len(pivots))).reshape(2, -1)
+    gaps = pd.DataFrame({"pivot": one.astype(np.int32), "pivot_j": other.astype(np.int32), "gap": distances(pivots, pivots).ravel()})
+    facing = balls.select(F.col("block").alias("block_j"), F.col("pivot").alias("pivot_j"), F.col("radius").alias("radius_j"))
+    near = balls.join(F.broadcast(placed.sparkSession.createDataFrame(gaps)), "pivot").join(facing, "pivot_j")
+    near = near.filter((F.col("block") <= F.col("block_j")) & (F.col("gap") <= F.col("radius") + F.col("radius_j") + reach))
+    return near.select(F.col("block").alias("i"), F.col("block_j").alias("j")).distinct()
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,6 +125,19 @@ def test_leaks_are_found_and_clean_documents_left(spark, none):
     assert decontamination.benchmark_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_leak_search_gives_the_same_in_runs_of_any_size(monkeypatch):
+    rng = random.Random(16)
+    items = [_text(rng, rng.randint(5, 40)) for _ in range(50)]
+    index = decontamination.build_index(list(range(50)), items, [""] * 50)
+    texts = [" ".join([_text(rng, 50), items[i], items[49 - i]]) for i in range(50)] + [_text(rng, 200)]
+    docs = list(range(len(texts))), pa.array(texts)
+    whole = decontamination._leaks(index, *docs)
+    assert {(doc, item) for doc, item, *_ in whole} >= {(i, j) for i in range(50) for j in (i, 49 - i)}
+    for cells in (1, 500):
+        monkeypatch.setattr(decontamination, "CELLS_AT_ONCE", cells)
+        assert decontamination._leaks(index, *docs) == whole
+
+
 def test_items_interrupted_by_other_text_are_found(spark):
     rng = random.Random(6)
     item = _text(rng, 40).split()
@@ -238,7 +251,9 @@ def test_odd_spaces_tokenize_like_whole_texts():
         assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
-def test_similar_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [4096, 16])
+def test_similar_vectors_match_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(cover_tree, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(4)
     centre = rng.normal(size=(6, 8))
     x = np.concatenate([c + rng.normal(scale=s, size=(30, 8)) for c, s in zip(centre, (0, 0.05, 0.15, 0.2, 0.3, 1), strict=True)])
