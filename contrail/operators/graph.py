@@ -105,3 +105,25 @@ def hop_distances(edges: DataFrame, origin_nodes: DataFrame, src: str = "src", d
             break
     remove_scratch(spark, edge_path)
     return visited.select("node", F.col("hops").cast("int").alias("hops"))
+
+
+def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(src, dst, hops)`` for all different nodes where directed edges lead from src to dst.
+
+    ``hops`` is the fewest edges. Every round extends only the pairs found in the round before by
+    one edge and keeps those that are new, so each pair is written once and cycles end by
+    themselves. Self-loops, repeated edges and NULL ends are ignored. The result grows with the
+    number of pairs, not with that of paths.
+    """
+    spark = edges.sparkSession
+    links = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).filter("src != dst").distinct()
+    newest, path = write_scratch(links.withColumn("hops", F.lit(1)), AREA)
+    step = newest.select(F.col("src").alias("via"), F.col("dst").alias("next"))
+    paths = [path]
+    while newest.limit(1).count():
+        known = spark.read.schema(newest.schema).parquet(*paths)
+        longer = newest.join(step, F.col("dst") == F.col("via")).filter("src != next").select("src", F.col("next").alias("dst")).distinct()
+        fresh = longer.join(known, ["src", "dst"], "left_anti").withColumn("hops", F.lit(len(paths) + 1))
+        newest, path = write_scratch(fresh, AREA)
+        paths.append(path)
+    return spark.read.schema(newest.schema).parquet(*paths)

@@ -6,7 +6,7 @@ QUALIFY row_number() OVER (PARTITION BY inn ORDER BY data_obnovleniya DESC, id D
 """
 
 # Newest status-200 response per (endpoint, inn) whose body is a JSON array.
-_LATEST_VALID = """
+LATEST_VALID_RESPONSES_SQL = """
 SELECT * FROM api_responses
 WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
 QUALIFY row_number() OVER (PARTITION BY endpoint, inn ORDER BY requested_at DESC, request_id DESC) = 1
@@ -52,7 +52,7 @@ FROM e WHERE json_type(el) = 'OBJECT'
 """
 
 AFFILIATE_LINKS_SQL = f"""
-WITH v AS ({_LATEST_VALID}),
+WITH v AS ({LATEST_VALID_RESPONSES_SQL}),
 l AS (SELECT body FROM v WHERE endpoint = 'links'),
 e AS (SELECT unnest(from_json(body, '[{{"inn":"VARCHAR","affiliates":[{{"inn":"VARCHAR","share":"DOUBLE"}}]}}]'))
              AS ent FROM l),
@@ -84,7 +84,7 @@ FROM ep LEFT JOIN s ON s.endpoint = ep.endpoint
 
 REGISTRY_API_MISMATCHES_SQL = f"""
 WITH rec AS ({_LATEST_RECORDS}),
-v AS ({_LATEST_VALID}),
+v AS ({LATEST_VALID_RESPONSES_SQL}),
 api AS (SELECT inn, json_extract_string(body, '$[0].info.name.short') AS api_short_name,
                json_extract_string(body, '$[0].info.status.text') AS api_status,
                json_extract_string(body, '$[0].ogrn') AS api_ogrn

@@ -1,10 +1,11 @@
 """Catalog table writers: full replacement, date-partitioned, ORC, and partition merges.
 
-Every writer replaces data rather than appending, so rerunning a job leaves one copy.
+Every writer replaces data rather than appending, so a table never holds rows of two runs.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -33,14 +34,36 @@ def table_location(spark, table: str) -> str:
     return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}"
 
 
-def _writer(df: DataFrame, table: str, path: str | None):
-    """An overwriting writer whose files go to ``path`` (default: the database folder).
+def _replace(
+    df: DataFrame,
+    table: str,
+    path: str | None,
+    fmt: str | None = None,
+    options: Mapping[str, str] | None = None,
+    partition_col: str | None = None,
+) -> None:
+    """Write ``df`` to a new folder, then let ``table`` name it.
 
-    Naming the folder makes the table external, so a rerun replaces the files even when a
-    previous session left them behind without a catalog entry.
+    The old table stays readable until all rows are written, also by ``df`` itself, and remains
+    as it was if the write fails. The new folder lies in ``path``, by default beside the table's
+    place in the database folder. Folders of earlier versions are left for a retention job.
     """
-    ensure_database(df.sparkSession, table)
-    return df.write.mode("overwrite").option("path", path or table_location(df.sparkSession, table))
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    folder = f"{(path or table_location(spark, table) + '_versions').rstrip('/')}/{version}"
+    ensure_database(spark, table)
+    writer = df.write.options(**(options or {})).option("path", folder)
+    if fmt:
+        writer = writer.format(fmt)
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    try:
+        writer.saveAsTable(f"{table}_{version}")
+    except Exception:
+        remove_scratch(spark, folder)
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {table}_{version} RENAME TO {table}")
 
 
 def overwrite_table(
@@ -51,12 +74,7 @@ def overwrite_table(
     path: str | None = None,
 ) -> None:
     """Replace a catalog table with ``df`` (session default format unless ``fmt`` is set)."""
-    writer = _writer(df, table, path)
-    if fmt:
-        writer = writer.format(fmt)
-    if options:
-        writer = writer.options(**options)
-    writer.saveAsTable(table)
+    _replace(df, table, path, fmt, options)
 
 
 def with_utc_date(df: DataFrame, ts_col: str, date_col: str) -> DataFrame:
@@ -70,7 +88,7 @@ def overwrite_partitioned(df: DataFrame, table: str, partition_col: str, path: s
     Rows are clustered by the partition value before writing, and a value with many rows is
     split over several tasks. NULL values land in the default partition.
     """
-    _writer(df.hint("rebalance", partition_col), table, path).partitionBy(partition_col).saveAsTable(table)
+    _replace(df.hint("rebalance", partition_col), table, path, partition_col=partition_col)
 
 
 ORC_SNAPPY_OPTIONS = {

@@ -5,6 +5,8 @@ import pytest
 from contrail.plans import (
     airline,
     airline_sql,
+    companies,
+    companies_sql,
     network,
     network_sql,
     operations,
@@ -13,6 +15,8 @@ from contrail.plans import (
     quality_sql,
     registry,
     registry_sql,
+    timetable,
+    timetable_sql,
 )
 from tests.oracle import assert_same, data_dir, duck
 
@@ -67,6 +71,10 @@ CASES = [
     (quality.run_passenger_contact_conflicts, quality_sql.PASSENGER_CONTACT_CONFLICTS_SQL),
     (quality.run_passenger_contacts_parsed, quality_sql.PASSENGER_CONTACTS_PARSED_SQL),
     (quality.run_flights_validation_quarantine, quality_sql.FLIGHTS_VALIDATION_QUARANTINE_SQL),
+    (companies.run_multi_company_heads, companies_sql.MULTI_COMPANY_HEADS_SQL),
+    (companies.build_company_profiles, companies_sql.COMPANY_PROFILES_SQL),
+    (timetable.run_impossible_bookings, timetable_sql.IMPOSSIBLE_BOOKINGS_SQL),
+    (timetable.run_fleet_requirements, timetable_sql.FLEET_REQUIREMENTS_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
