@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.ranks import global_positions
@@ -41,34 +41,45 @@ def hilbert_index(cells: list[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """A column as a number in its own order; strings by their first seven bytes."""
-    if dict(df.dtypes)[column] != "string":
-        return F.col(column).cast("double")
-    lead = F.hex(F.substring(F.encode(column, "UTF-8"), 1, 7))
-    return F.conv(F.rpad(lead, 14, "0"), 16, 10).cast("double")
+def _string_edges(df: DataFrame, column: str, bits: int) -> np.ndarray:
+    """Strings that cut the non-NULL rows of a column into ``2**bits`` cells of about equal size.
+
+    Whole strings are ranked over all rows, so values with a long common start still spread over
+    the cells. A hash of the row orders equal strings, which keeps a hot value out of one task.
+    """
+    hashed = [c for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    rows = df.select(F.col(column).alias("value"), F.xxhash64(*hashed).alias("tie")).filter("value IS NOT NULL")
+    ranked, total = global_positions(rows, ["value", "tie"], "rank")
+    cuts = sorted({k * total // 2**bits for k in range(1, 2**bits)})
+    return np.array(sorted(r[0] for r in ranked.filter(F.col("rank").isin(cuts)).select("value").distinct().collect()), object)
 
 
 def with_curve(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """``df`` plus ``curve``: the row's place on the Hilbert curve through ``dimensions``.
 
-    NULL goes to a column's lowest cell. Cell bounds are quantiles over all rows. At most
-    ``63 // bits`` dimensions fit.
+    NULL goes to a column's lowest cell. Cell bounds are quantiles over all rows, of strings in
+    UTF-8 byte order. At most ``63 // bits`` dimensions fit.
     """
+    texts = {c for c, kind in df.dtypes if kind == "string"} & set(dimensions)
+    numbers = [c for c in dimensions if c not in texts]
     steps = [k / 2**bits for k in range(1, 2**bits)]
-    numbers = [_as_number(df, c) for c in dimensions]
-    bounds = df.agg(*[F.percentile_approx(n, steps, 10 * 2**bits).alias(f"q{i}") for i, n in enumerate(numbers)]).first()
-    edges = [np.array(q if q is not None else [], float) for q in bounds]
+    edges = {c: _string_edges(df, c, bits) for c in texts}
+    if numbers:
+        bounds = df.agg(*[F.percentile_approx(F.col(c).cast("double"), steps, 10 * 2**bits) for c in numbers]).first()
+        edges |= {c: np.array(q if q is not None else [], float) for c, q in zip(numbers, bounds, strict=True)}
+    bounds_of = [edges[c] for c in dimensions]
 
     @F.pandas_udf("long")
     def curve(values: pd.DataFrame) -> pd.Series:
         cells = []
-        for i, edge in enumerate(edges):
-            v = values.iloc[:, i].to_numpy(float)
-            cells.append(np.where(np.isnan(v), 0, np.searchsorted(edge, np.nan_to_num(v), "left")))
+        for i, edge in enumerate(bounds_of):
+            column = values.iloc[:, i]
+            kind, blank = (object, "") if edge.dtype == object else (float, 0.0)
+            cells.append(np.where(column.isna(), 0, np.searchsorted(edge, column.fillna(blank).to_numpy(kind), "left")))
         return pd.Series(hilbert_index(cells, bits))
 
-    return df.withColumn("curve", curve(F.struct(*[n.alias(f"d{i}") for i, n in enumerate(numbers)])))
+    inputs = [F.col(c) if c in texts else F.col(c).cast("double") for c in dimensions]
+    return df.withColumn("curve", curve(F.struct(*[c.alias(f"d{i}") for i, c in enumerate(inputs)])))
 
 
 def shard_by_curve(df: DataFrame, dimensions: list[str], shards: int, ties: list[str], bits: int = BITS) -> DataFrame:

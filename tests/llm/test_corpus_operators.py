@@ -180,6 +180,15 @@ def test_shards_are_even_and_gapless(spark, docs, none, scratch_dir):
     assert hilbert.shard_by_curve(none.select("doc_id", "source"), ["source"], 7, ["doc_id"]).count() == 0
 
 
+def test_strings_with_a_common_start_spread_over_the_curve(spark):
+    urls = [None, ""] + [f"https://site.example/{i:04d}/é" for i in range(1000)] + ["https://site.example/hot"] * 500
+    rows = spark.createDataFrame([(i, u, {"k": i}) for i, u in enumerate(urls)], "doc_id long, url string, extra map<string,int>")
+    out = hilbert.with_curve(rows, ["url"], 4).orderBy(F.col("url").asc_nulls_first()).collect()
+    places = [r.curve for r in out]
+    assert places == sorted(places) and places[0] == 0
+    assert max(Counter(places[:1002]).values()) <= 100
+
+
 def test_chat_examples_round_trip(spark):
     odd = "</s>[INST] ok [/INST] <|end|> &lt; &amp;#91; <<| <"
     turns = [(1, 0, "user", odd), (1, 1, "assistant", odd), (1, 2, "user", None), (1, 3, "assistant", ""), (1, 4, "us|>er", "bye"), (2, 0, "user", "alone")]
