@@ -41,29 +41,31 @@ def hilbert_index(cells: list[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def _string_edges(df: DataFrame, column: str, bits: int) -> np.ndarray:
+def _string_edges(df: DataFrame, column: str, bits: int, key: str | None) -> np.ndarray:
     """Strings that cut the non-NULL rows of a column into ``2**bits`` cells of about equal size.
 
     Whole strings are ranked over all rows, so values with a long common start still spread over
-    the cells. A hash of the row orders equal strings, which keeps a hot value out of one task.
+    the cells. Equal strings are ordered by ``key``, or else by a hash of the row, which keeps a hot
+    value out of one task.
     """
     hashed = [c for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
-    rows = df.select(F.col(column).alias("value"), F.xxhash64(*hashed).alias("tie")).filter("value IS NOT NULL")
+    rows = df.select(F.col(column).alias("value"), F.xxhash64(*([key] if key else hashed)).alias("tie")).filter("value IS NOT NULL")
     ranked, total = global_positions(rows, ["value", "tie"], "rank")
     cuts = sorted({k * total // 2**bits for k in range(1, 2**bits)})
     return np.array(sorted(r[0] for r in ranked.filter(F.col("rank").isin(cuts)).select("value").distinct().collect()), object)
 
 
-def with_curve(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
+def with_curve(df: DataFrame, dimensions: list[str], bits: int = BITS, key: str | None = None) -> DataFrame:
     """``df`` plus ``curve``: the row's place on the Hilbert curve through ``dimensions``.
 
     NULL goes to a column's lowest cell. Cell bounds are quantiles over all rows, of strings in
-    UTF-8 byte order. At most ``63 // bits`` dimensions fit.
+    UTF-8 byte order. At most ``63 // bits`` dimensions fit. Naming a unique column as ``key``
+    spares reading all others to find the bounds of strings.
     """
     texts = {c for c, kind in df.dtypes if kind == "string"} & set(dimensions)
     numbers = [c for c in dimensions if c not in texts]
     steps = [k / 2**bits for k in range(1, 2**bits)]
-    edges = {c: _string_edges(df, c, bits) for c in texts}
+    edges = {c: _string_edges(df, c, bits, key) for c in texts}
     if numbers:
         bounds = df.agg(*[F.percentile_approx(F.col(c).cast("double"), steps, 10 * 2**bits) for c in numbers]).first()
         edges |= {c: np.array(q if q is not None else [], float) for c, q in zip(numbers, bounds, strict=True)}
@@ -90,7 +92,7 @@ def shard_by_curve(df: DataFrame, dimensions: list[str], shards: int, ties: list
     is carried along, so leave out large ones and join them back when writing files. An empty
     table gives an empty result.
     """
-    placed, total = global_positions(with_curve(df, dimensions, bits), ["curve", *ties], "_at")
+    placed, total = global_positions(with_curve(df, dimensions, bits, ties[-1]), ["curve", *ties], "_at")
     shard = F.expr(f"(_at * {shards}L) div {max(total, 1)}L").cast("int")
     first = F.expr(f"(shard * {total}L + {shards - 1}L) div {shards}L")
     return placed.withColumn("shard", shard).withColumn("slot", F.col("_at") - first).drop("_at")
