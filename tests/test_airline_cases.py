@@ -24,6 +24,14 @@ def test_above_average_counts_ticketless_bookings(spark):
     assert rows(A.above_average_bookings(tickets, bookings)) == [(2,)]
 
 
+def test_above_average_job_reads_its_tables(spark, scratch_dir):
+    frame(spark, "bookings", [(b, ts(1), money("1.00")) for b in ["B1", "B2"]]).write.parquet(f"{scratch_dir}/bookings.parquet")
+    tickets_of(spark, [("T1", "B1", "P1", "A", None), ("T2", "B1", "P2", "B", None), ("T3", "B2", "P3", "C", None)]).write.parquet(
+        f"{scratch_dir}/tickets.parquet"
+    )
+    assert rows(A.run_above_average_bookings(spark, scratch_dir)) == [(1,)]
+
+
 def test_repeated_parties_ignore_order(spark):
     t = tickets_of(
         spark,
