@@ -32,6 +32,12 @@ def test_above_average_job_reads_its_tables(spark, scratch_dir):
     assert rows(A.run_above_average_bookings(spark, scratch_dir)) == [(1,)]
 
 
+def test_above_average_job_without_tickets(spark, scratch_dir):
+    frame(spark, "bookings", [("B1", ts(1), money("1.00"))]).write.parquet(f"{scratch_dir}/bookings.parquet")
+    tickets_of(spark, []).write.parquet(f"{scratch_dir}/tickets.parquet")
+    assert rows(A.run_above_average_bookings(spark, scratch_dir)) == [(0,)]
+
+
 def test_repeated_parties_ignore_order(spark):
     t = tickets_of(
         spark,
