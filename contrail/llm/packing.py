@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,11 @@ from contrail.session import write_scratch
 CAPACITY = 2048
 GROUPS = 1024
 SMALL = 8
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 1 << 19
+RUN_WORDS = 16
 SLICE_BYTES = 1 << 19
 SPACE = r"(\s|\p{Z}|[\x0b\x1c-\x1f]|\x{85})"
+PLAIN = r"^ [^\s\p{Z}\x0b\x1c-\x1f\x{85}]+$"
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -39,35 +42,50 @@ class WordTokens:
     A byte-level tokenizer that splits words before their leading space gives each word the
     same ids wherever it stands, so texts are put together from cached words, which are known
     by 64-bit hashes. Texts where a space stands between other white space, or between it and
-    the end, go to the tokenizer whole.
+    the end, go to the tokenizer whole. The cache keeps the first ``CACHE_WORDS`` words it meets,
+    among them the frequent ones; others are tokenized again for each batch.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
+        # A byte-level token has one character for each byte it stands for, an added one its own text.
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.widths[i] = len(token)
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.widths[i] = len(token.content.encode())
         self.known = np.zeros(0, np.uint64)
         self.starts = np.zeros(0, np.int64)
         self.counts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.array([len(x) for x in found], np.int64)
-        starts = len(self.ids) + np.cumsum(counts) - counts
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Add words to the cache, tokenizing plain ones several at a time.
+
+        Every token stands for whole bytes, so the words' lengths tell whose tokens are whose.
+        """
+        texts = pa.array(words, pa.binary()).cast(pa.string())
+        plain = pc.match_substring_regex(texts, PLAIN).to_numpy(zero_copy_only=False)
+        order, joined = np.argsort(~plain, kind="stable"), int(plain.sum())
+        row = [words[i] for i in order.tolist()]
+        runs = [b"".join(row[i : min(i + RUN_WORDS, joined)]) for i in range(0, joined, RUN_WORDS)] + row[joined:]
+        found = self.tokenizer.encode_batch_fast([x.decode() for x in runs], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(x) for x in row]), "right")
+        starts, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        counts[order] = np.diff(ends, prepend=0)
+        starts[order] = len(self.ids) + np.append(0, ends[:-1])
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
         self.starts = np.insert(self.starts, at, starts)
         self.counts = np.insert(self.counts, at, counts)
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
-        if len(self.known) > CACHE_WORDS:
-            self.clear()
+        kept = self.known, self.starts, self.counts, self.ids
         texts = texts.fill_null("").cast(pa.large_string())
         odd = pc.match_substring_regex(texts, f"{SPACE} ({SPACE}|$)").to_numpy(zero_copy_only=False)
         data, offsets = text_bytes(texts)
@@ -83,12 +101,14 @@ class WordTokens:
         if fresh.any():
             raw = data.tobytes()
             spans = zip(starts[sample[fresh]].tolist(), ends[sample[fresh]].tolist(), strict=True)
-            self._learn(hashes[fresh], [raw[a:b].decode() for a, b in spans])
+            self._learn(hashes[fresh], [raw[a:b] for a, b in spans])
             at = np.searchsorted(self.known, hashes)
         at = at[back]
         counts = self.counts[at]
         bounds = np.append(0, np.cumsum(counts))
         ids = self.ids[np.repeat(self.starts[at] - bounds[:-1], counts) + np.arange(bounds[-1])]
+        if len(self.known) > CACHE_WORDS:
+            self.known, self.starts, self.counts, self.ids = kept
         rows = bounds[np.searchsorted(starts, offsets)]
         for i in range(len(texts)):
             if odd[i]:
@@ -97,6 +117,12 @@ class WordTokens:
                 yield ids[rows[i] : rows[i + 1]]
 
 
+@lru_cache(maxsize=1)
+def worker_tokens(path: str) -> WordTokens:
+    """The tokenizer and its cache of words, which a Python worker keeps from task to task."""
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Cut each document's tokens into pieces of at most ``capacity``.
 
@@ -106,7 +132,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_path)
+        tokens = worker_tokens(tokenizer_path)
         for batch in (s for b in batches for s in slices(b, size=SLICE_BYTES)):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(batch.column("text")), strict=True):

@@ -260,6 +260,18 @@ def test_odd_spaces_tokenize_like_whole_texts():
         assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_word_cache_stays_small_and_is_kept_by_the_worker(monkeypatch):
+    path = packing.os.path.join(packing.os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(packing, "CACHE_WORDS", 50)
+    words = packing.WordTokens(path)
+    for start in range(0, 400, 40):
+        text = "".join(f" word{i}<|endoftext|> é{i}" for i in range(start, start + 20))
+        (ids,) = words.encode(pa.array([text]))
+        assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(words.known) <= 50
+    assert packing.worker_tokens(path) is packing.worker_tokens(path)
+
+
 @pytest.mark.parametrize("block_rows", [4096, 16])
 def test_similar_vectors_match_brute_force(spark, monkeypatch, block_rows):
     monkeypatch.setattr(cover_tree, "BLOCK_ROWS", block_rows)
