@@ -10,10 +10,11 @@ from contrail.operators.relational import table_differences
 from contrail.plans import facts, planning, planning_sql
 from contrail.plans.history import company_changes, company_periods
 from contrail.plans.loads import load_jdbc_company_periods
+from contrail.sources.tables import Tables
 from contrail.streaming.jobs import cancellation_alerts
 from contrail.streaming.jobs_sql import CANCELLATION_ALERTS_SQL
 from tests.oracle import assert_same, bag, data_dir, duck
-from tests.tables import UTC, flight, frame, money, ts
+from tests.tables import UTC, airport, flight, frame, money, ts
 
 VERSIONS = "id long, inn string, status string, employees int, updated_at timestamp"
 
@@ -98,3 +99,20 @@ def test_cancellation_alerts_match_reference_sql(spark, scratch_dir):
     assert assert_same(got, duck(base), CANCELLATION_ALERTS_SQL)
     again = cancellation_alerts(spark, base, table="st.alerts", checkpoint=f"{scratch_dir}/alerts")
     assert_same(again, duck(base), CANCELLATION_ALERTS_SQL)
+
+
+def test_segment_facts_and_quarantine_share_one_join(spark, scratch_dir):
+    made = {
+        "ticket_flights": [("T1", 1, "Economy", None)] * 2 + [("T2", 1, "Economy", None), ("T1", 2, "Economy", None)],
+        "tickets": [("T1", "B1", "P1", "A", None)],
+        "bookings": [("B1", ts(1), money("1.00"))],
+        "flights": [flight(1)],
+        "airports": [airport("AAA", "Aa")],
+        "aircrafts": [("M1", "Model", 100)],
+    }
+    for name, rows in made.items():
+        frame(spark, name, rows).write.parquet(f"{scratch_dir}/{name}.parquet")
+    kept, refused, _ = facts.segment_facts(Tables(spark, scratch_dir))
+    assert [(r.ticket_no, r.book_date is None, r.departure_city, r.arrival_city, r.model) for r in kept.collect()] == [("T1", False, "Aa", None, "Model")]
+    assert sorted((r.ticket_no, r.flight_id, r.reason) for r in refused.collect()) == [("T1", 2, "unknown flight"), ("T2", 1, "unknown ticket")]
+    assert not [f for df in (kept, refused) for f in df.inputFiles() if "ticket_flights.parquet" in f]
