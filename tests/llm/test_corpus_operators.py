@@ -291,6 +291,15 @@ def test_similar_vectors_match_brute_force(spark, monkeypatch, block_rows):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
 
 
+def test_near_blocks_meet_once_and_are_not_shuffled(spark, scratch_dir):
+    rows = [(b, [0.1 * b], [0.1 * b + 0.05], bytes([b])) for b in range(9)]
+    spark.createDataFrame(rows, "block long, low array<double>, high array<double>, tree binary").write.parquet(f"{scratch_dir}/blocks")
+    pairs = cover_tree.block_pairs(spark.read.parquet(f"{scratch_dir}/blocks"), 0.2)
+    found = [(min(r.i, r.j), max(r.i, r.j)) for r in pairs.collect() if (r.one, r.two) == (bytes([r.i]), bytes([r.j]))]
+    assert sorted(found) == [(i, j) for i in range(9) for j in range(i, min(i + 3, 9))]
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_linked_pairs_of_two_blocks_are_complete(monkeypatch):
     monkeypatch.setattr(cover_tree, "PAIRS_AT_ONCE", 100)
     monkeypatch.setattr(cover_tree, "ROWS_AT_ONCE", 7)
