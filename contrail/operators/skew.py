@@ -6,6 +6,10 @@ finds the keys of the large side that hold more than ``fraction`` of its rows, s
 several salt values, and copies the matching rows of the other side once per salt. The
 set of hot keys has at most ``1 / fraction`` members, so broadcasting it is safe at any
 scale; all other keys join exactly as before.
+
+Adaptive execution splits a task only once its input is large, and sorting takes several times
+that much memory. ``spread_join`` spreads frequent keys from the start. It finds them in one pass
+over the key column that keeps a few counters per task and shuffles nothing else.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_FRACTION = 0.001
+FREQUENT = 0.01
+SALTS = 64
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
@@ -48,7 +54,23 @@ def skewed_join(
     conf = big.sparkSession.conf
     if all(conf.get(f"spark.sql.adaptive.{name}") == "true" for name in ("enabled", "skewJoin.enabled")):
         return big.join(small, key, how)
-    hot = F.broadcast(hot_keys(big, key, fraction))
+    return _salted_join(big, small, key, how, hot_keys(big, key, fraction))
+
+
+def spread_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None) -> DataFrame:
+    """``big.join(small, key, how)`` with each frequent key of ``big`` spread over many tasks.
+
+    Keys that hold more than a hundredth of the rows are always among the frequent ones.
+    ``counted`` is a table with about the same keys as ``big``, for when that costs less to read
+    twice; it bears on the balance of the tasks alone. ``how`` is as for ``skewed_join``.
+    """
+    found = (big if counted is None else counted).stat.freqItems([key], FREQUENT)
+    keys = found.select(F.explode(f"{key}_freqItems").alias(key)).filter(F.col(key).isNotNull())
+    return _salted_join(big, small, key, how, keys.withColumn("_salts", F.lit(SALTS)))
+
+
+def _salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
+    hot = F.broadcast(hot)
     salted_big = (
         big.join(hot, key, "left")
         .withColumn(

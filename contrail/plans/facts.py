@@ -26,7 +26,8 @@ def segment_facts(t: Tables) -> tuple[DataFrame, DataFrame, str]:
     tickets = t.tickets.select("ticket_no", "book_ref", "passenger_id").withColumn("_ticket", F.lit(True))
     tickets = tickets.join(t.bookings.select("book_ref", "book_date"), "book_ref", "left")
     segments = t.ticket_flights.repartition("ticket_no").distinct()
-    judged, staged = write_scratch(segments_with_flights(segments.join(tickets, "ticket_no", "left"), flights, "left"), "facts")
+    joined = segments_with_flights(segments.join(tickets, "ticket_no", "left"), flights, "left", t.ticket_flights)
+    judged, staged = write_scratch(joined, "facts")
     reason = F.when(F.col("_ticket").isNull(), "unknown ticket").when(F.col("_flight").isNull(), "unknown flight")
     cities = {
         side: t.airports.select(F.col("airport_code").alias(f"{side}_airport"), F.col("city").alias(f"{side}_city"))

@@ -101,7 +101,7 @@ def passenger_itineraries(tickets: DataFrame, ticket_flights: DataFrame, flights
         F.concat_ws("-", "departure_airport", "arrival_airport").alias("leg"),
     )
     pairs = ticket_flights.select("ticket_no", "flight_id").distinct()
-    joined = segments_with_flights(pairs, legs).join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
+    joined = segments_with_flights(pairs, legs, table=ticket_flights).join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
     ordered = F.sort_array(F.collect_list(F.struct("scheduled_departure", "flight_id", "leg")))
     return joined.groupBy("ticket_no", "passenger_id").agg(
         F.count("*").alias("segments"),
@@ -129,7 +129,7 @@ def frequent_flyers(
 ) -> DataFrame:
     """The ``k`` passengers with the most distinct arrived flights, ranked 1 to k."""
     arrived = flights.filter(F.col("status") == ARRIVED).select("flight_id")
-    pairs = segments_with_flights(ticket_flights.select("ticket_no", "flight_id").distinct(), arrived, "left_semi")
+    pairs = segments_with_flights(ticket_flights.select("ticket_no", "flight_id").distinct(), arrived, "left_semi", ticket_flights)
     per_passenger = (
         pairs.join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
         .select("passenger_id", "flight_id")

@@ -23,7 +23,7 @@ def impossible_bookings(tickets: DataFrame, ticket_flights: DataFrame, flights:
     segments count once; cancelled flights and those without a status are left out.
     """
     flown = flights.filter(not_cancelled()).select("flight_id", F.col("scheduled_departure").alias("departs"), F.col("scheduled_arrival").alias("arrives"))
-    held = segments_with_flights(ticket_flights.select("ticket_no", "flight_id").distinct(), flown)
+    held = segments_with_flights(ticket_flights.select("ticket_no", "flight_id").distinct(), flown, table=ticket_flights)
     held = held.join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
     first, last = (F.floor(whole_seconds(c) / PERIOD_SECONDS) for c in ("departs", "arrives"))
     segment = F.struct("departs", "flight_id", "ticket_no", "arrives")

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators.skew import skewed_join
+from contrail.operators.skew import skewed_join, spread_join
+from contrail.plans.common import segments_with_flights
+from contrail.session import settings
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
@@ -22,3 +24,23 @@ def test_hot_key_joins_like_any_other(spark, adaptive, how):
         assert scans == 1 or adaptive == "false"
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_spread_join_gives_what_a_plain_join_gives(spark, how):
+    key = F.when(F.col("id") % 3 > 0, 7).when(F.col("id") % 50 == 0, None).otherwise(F.col("id"))
+    big = spark.range(3000).withColumn("k", key)
+    small = spark.createDataFrame([(7, "a"), (7, "b"), (9, "c"), (None, "d")], "k long, v string")
+    plain = big.join(small, "k", how)
+    joined = spread_join(big, small, "k", how)
+    assert sorted(map(repr, joined.select(plain.columns).collect())) == sorted(map(repr, plain.collect()))
+
+
+@pytest.mark.parametrize("how", ["inner"])
+def test_segments_of_one_flight_meet_it_in_several_tasks(spark, how):
+    segments = spark.range(2000).select("id", F.lit(1).cast("long").alias("flight_id"))
+    flights = spark.createDataFrame([(1, "Arrived"), (2, "Arrived")], "flight_id long, status string")
+    joined = segments_with_flights(segments, flights, how)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 2000 and max(counts) < 1500
