@@ -36,7 +36,7 @@ def test_spread_join_gives_what_a_plain_join_gives(spark, how):
     assert sorted(map(repr, joined.select(plain.columns).collect())) == sorted(map(repr, plain.collect()))
 
 
-@pytest.mark.parametrize("how", ["inner"])
+@pytest.mark.parametrize("how", ["inner", "left"])
 def test_segments_of_one_flight_meet_it_in_several_tasks(spark, how):
     segments = spark.range(2000).select("id", F.lit(1).cast("long").alias("flight_id"))
     flights = spark.createDataFrame([(1, "Arrived"), (2, "Arrived")], "flight_id long, status string")
