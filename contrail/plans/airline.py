@@ -32,7 +32,7 @@ from contrail.operators.relational import (
     scalar,
     top_k,
 )
-from contrail.plans.common import ARRIVED, flight_duration, not_cancelled, segments_with_flights
+from contrail.plans.common import ARRIVED, flight_duration, not_cancelled, segments_by_ticket
 from contrail.session import write_scratch
 from contrail.sources.tables import Tables
 
@@ -154,7 +154,7 @@ def _longest_flyers(rows: DataFrame) -> DataFrame:
 def lowest_spenders(tickets: DataFrame, ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
     """Passengers tied for the lowest total fare on flights that were not cancelled."""
     kept = flights.filter(not_cancelled()).select("flight_id")
-    segs = segments_with_flights(ticket_flights.select("ticket_no", "flight_id", "amount"), kept, "left_semi")
+    segs = segments_by_ticket(ticket_flights.select("ticket_no", "flight_id", "amount"), kept, "left_semi")
     per_ticket = segs.groupBy("ticket_no").agg(F.sum("amount").alias("amount"))
     return _lowest_spenders(per_ticket.join(tickets.select("ticket_no", *_PASSENGER), "ticket_no"))
 
@@ -162,7 +162,7 @@ def lowest_spenders(tickets: DataFrame, ticket_flights: DataFrame, flights: Data
 def longest_flyers(tickets: DataFrame, ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
     """Passengers tied for the longest total time aboard arrived flights."""
     arrived = flight_duration(flights.filter(F.col("status") == ARRIVED)).select("flight_id", "duration")
-    segs = segments_with_flights(ticket_flights.select("ticket_no", "flight_id"), arrived)
+    segs = segments_by_ticket(ticket_flights.select("ticket_no", "flight_id"), arrived)
     per_ticket = segs.groupBy("ticket_no").agg(F.sum("duration").alias("seconds"))
     return _longest_flyers(per_ticket.join(tickets.select("ticket_no", *_PASSENGER), "ticket_no"))
 
@@ -174,7 +174,7 @@ def ticket_totals(tickets: DataFrame, ticket_flights: DataFrame, flights: DataFr
     ``flown`` and ``seconds`` on arrived flights.
     """
     attrs = flight_duration(flights).select("flight_id", "status", "duration")
-    segs = segments_with_flights(ticket_flights.select("ticket_no", "flight_id", "amount"), attrs, "left")
+    segs = segments_by_ticket(ticket_flights.select("ticket_no", "flight_id", "amount"), attrs, "left")
     arrived = F.col("status") == ARRIVED
     per_ticket = segs.groupBy("ticket_no").agg(
         F.count("*").alias("segments"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import elapsed_seconds, utc_date, utc_month
 from contrail.operators.relational import except_distinct, top_k
-from contrail.plans.common import ARRIVED, CANCELLED, DEPARTED, not_cancelled, segments_with_flights
+from contrail.plans.common import ARRIVED, CANCELLED, DEPARTED, not_cancelled, segments_by_ticket, segments_with_flights
 from contrail.sources.tables import Tables
 
 DEFAULT_GRACE_MINUTES = 15
@@ -173,7 +173,7 @@ def passenger_totals(tickets: DataFrame, ticket_flights: DataFrame, flights: Dat
     attrs = flights.select(
         "flight_id", "status", elapsed_seconds("actual_departure", "actual_arrival").alias("duration")
     )
-    segs = segments_with_flights(ticket_flights.select("ticket_no", "flight_id", "amount"), attrs)
+    segs = segments_by_ticket(ticket_flights.select("ticket_no", "flight_id", "amount"), attrs)
     kept = not_cancelled()
     per_ticket = segs.groupBy("ticket_no").agg(
         F.count(F.when(kept, 1)).alias("segments"),

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators.skew import skewed_join, spread_join
+from contrail.plans import airline, operations
 from contrail.plans.common import segments_with_flights
 from contrail.session import settings
+from tests.tables import flight, frame, money
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
@@ -44,3 +46,17 @@ def test_segments_of_one_flight_meet_it_in_several_tasks(spark, how):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         counts = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(counts) == 2000 and max(counts) < 1500
+
+
+@pytest.mark.parametrize(
+    "job", [airline.ticket_totals, airline.lowest_spenders, airline.longest_flyers, operations.passenger_totals]
+)
+def test_segments_are_dealt_out_by_ticket_before_their_sums(spark, job):
+    tickets = frame(spark, "tickets", [("T1", "B1", "P1", "A", None)])
+    segments = frame(spark, "ticket_flights", [("T1", 1, "Economy", money("5.00"))])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = job(tickets, segments, frame(spark, "flights", [flight(1)]))._jdf.queryExecution().executedPlan().toString()
+    nodes = plan.splitlines()
+    sums = [i for i, node in enumerate(nodes) if "Aggregate(keys=[ticket_no" in node and "partial_" in node]
+    below = [next(node for node in nodes[i + 1 :] if "Join" in node or "Exchange" in node) for i in sums]
+    assert below and all("Exchange hashpartitioning(ticket_no" in node for node in below)
